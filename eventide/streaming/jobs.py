@@ -263,10 +263,10 @@ def start_login_totals(topic: DataFrame, work: str, *, out: str, trigger: dict =
             first_by("epoch_s", ARRIVAL, skip_nulls=False).alias("first_epoch_s"),
         ),
         ["name"],
-    ).withColumn("line", login_line(F.col("name"), F.col("total")))
+    )
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df = df.withColumn("line", login_line(F.col("name"), F.col("total"))).persist()
         prefixed_lines(df, prefix=LOGIN_PREFIX).write.mode("append").text(out)
         if table:
             df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
