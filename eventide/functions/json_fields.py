@@ -19,8 +19,8 @@ CORRUPT = "_corrupt_record"
 
 # A comma, then only white space, then the closing brace at the end of the text.
 _TRAILING_COMMA = r",\s*\}\s*$"
-# The whole text is one object: white space, '{', anything, '}', white space.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# JSON white space, trimmed before checking that the text is one object.
+_JSON_SPACE = " \n\r\t"
 
 
 def strip_trailing_comma(text: Column) -> Column:
@@ -30,7 +30,8 @@ def strip_trailing_comma(text: Column) -> Column:
 
 def looks_like_object(text: Column) -> Column:
     """True when the text starts with ``{`` and ends with ``}`` (outer white space aside)."""
-    return text.rlike(_OBJECT_SHAPE)
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
 
 
 def json_object_fields(text: Column, fields: Iterable[str]) -> Column:

@@ -22,7 +22,7 @@ WINDOW = "10 seconds"
 
 def chat_records(spark: SparkSession, chat_feed: str, *, on_error: str = "drop") -> DataFrame:
     """Distinct chat records of a topic table, decoded; keeps partition, offset and broker time."""
-    raw = read_topic(spark, chat_feed).select("partition", "offset", "timestamp", "value")
+    raw = read_topic(spark, chat_feed, ("partition", "offset", "timestamp", "value"))
     decoded = decode_chat(raw, on_error=on_error, keep=("partition", "offset", "timestamp"))
     return distinct_records(decoded)
 

@@ -28,7 +28,7 @@ def event_records(
     spark: SparkSession, event_feed: str, *, defaults: bool, require_time: bool, on_error: str = "drop"
 ) -> DataFrame:
     """Distinct decoded business events with partition, offset and broker time."""
-    raw = read_topic(spark, event_feed).select("partition", "offset", "timestamp", "value")
+    raw = read_topic(spark, event_feed, ("partition", "offset", "timestamp", "value"))
     decoded = decode_event(
         raw,
         defaults=defaults,

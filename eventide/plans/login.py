@@ -29,7 +29,7 @@ WATERMARK_DELAY = "3 seconds"
 
 def login_line_records(spark: SparkSession, login_feed: str, *, on_error: str = "drop") -> DataFrame:
     """Distinct decoded login lines with partition, offset and broker time."""
-    raw = read_topic(spark, login_feed).select("partition", "offset", "timestamp", "value")
+    raw = read_topic(spark, login_feed, ("partition", "offset", "timestamp", "value"))
     decoded = decode_lines(raw, on_error=on_error, keep=("partition", "offset", "timestamp"))
     return distinct_records(decoded)
 

@@ -11,7 +11,9 @@ from eventide.schemas import LOGIN_RECORD
 
 def read_login_records(spark: SparkSession, path: str) -> DataFrame:
     """Login records ``(seq, name, login_time, num)``; ``seq`` is arrival order."""
-    return spark.read.parquet(path)
+    from eventide.sources.topics import spread
+
+    return spread(spark.read.parquet(path))
 
 
 def read_login_records_stream(

@@ -16,9 +16,29 @@ from pyspark.sql import functions as F
 from eventide.schemas import TOPIC
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported topic records (Parquet with the Kafka columns) as a batch DataFrame."""
-    return spark.read.parquet(path)
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files yield fewer splits than cores.
+
+    Decoding is CPU-bound per record.  A table stored as a few large row groups scans in
+    a few tasks, so it is dealt round-robin over the session's cores first.  A scan that
+    already has at least as many splits as cores (any table of real size) is returned
+    unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_topic(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Read exported topic records (Parquet with the Kafka columns) as a batch DataFrame.
+
+    ``columns`` prunes the scan; the result is spread over the cores for decoding.
+    """
+    df = spark.read.parquet(path)
+    if columns:
+        df = df.select(*columns)
+    return spread(df)
 
 
 def read_topic_stream(
