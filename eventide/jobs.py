@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import chat, custom, events, login, quarantine, replay
+from eventide.plans import chat, custom, events, login, quality, quarantine, replay
 from eventide.session import use_utc
 from eventide.sources import generators
 from eventide.sources.topics import distinct_records, read_topic, topic_text
@@ -235,3 +235,16 @@ def custom_window_finish(spark: SparkSession, folder: str) -> DataFrame:
     return custom.finished_reports(
         spark, table(folder, "chat_feed"), table(folder, "login_feed"), table(folder, "login_records")
     )
+
+
+# Data-quality reports
+
+
+@_utc
+def topic_health(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.topic_health(spark, table(folder, "chat_feed"), table(folder, "event_feed"), table(folder, "login_feed"))
+
+
+@_utc
+def login_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.login_name_variants(spark, table(folder, "login_feed"), table(folder, "login_records"))
