@@ -56,5 +56,5 @@ def parsed_ok(text: Column, parsed: Column) -> Column:
         text.isNotNull()
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
-        & looks_like_object(strip_trailing_comma(text))
+        & looks_like_object(text)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.plans import chat, custom, events, login, quality, quarantine, replay
 from eventide.session import use_utc
 from eventide.sources import generators
-from eventide.sources.topics import distinct_records, read_topic, topic_text
+from eventide.sources.topics import decoded_records, read_topic, topic_text
 
 
 def table(folder: str, name: str) -> str:
@@ -112,7 +112,8 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
 @_utc
 def topic_scan(spark: SparkSession, folder: str, topic_table: str = "event_feed") -> DataFrame:
     """Records of one topic table as text, once per (topic, partition, offset)."""
-    return distinct_records(topic_text(read_topic(spark, table(folder, topic_table))))
+    raw = read_topic(spark, table(folder, topic_table))
+    return decoded_records(raw, topic_text, keys=("topic", "partition", "offset"))
 
 
 # Synthetic sources sized like the tables they stand in for

@@ -45,19 +45,20 @@ def emit_rows(src: DataFrame, keep: Sequence[str], fields: Sequence[Column], ok:
     ok = F.coalesce(ok, F.lit(False))
     if on_error == "keep":
         return src.select(*[F.col(k) for k in keep], *fields, (~ok).alias("bad"))
-    row = F.array(F.struct(*[F.col(k) for k in keep], *fields))
+    # The passed-through columns stay outside the generated struct, so a partitioning
+    # of the input on them is still known after decoding.
+    row = F.array(F.struct(*fields))
     if on_error == "drop":
         rows = F.when(ok, row)
     else:
         rows = F.when(ok, row).otherwise(F.raise_error(_where(keep)))
-    return src.select(F.inline(rows))
+    return src.select(*[F.col(k) for k in keep], F.inline(rows))
 
 
 def undecodable_rows(src: DataFrame, keep: Sequence[str], ok: Column) -> DataFrame:
     """The ``keep`` columns of the records that did not decode (the quarantine view)."""
     ok = F.coalesce(ok, F.lit(False))
-    row = F.array(F.struct(*[F.col(k) for k in keep]))
-    return src.select(F.inline(F.when(~ok, row)))
+    return src.select(*[F.col(k) for k in keep], F.explode(F.when(~ok, F.array(F.lit(True)))).alias("_bad")).drop("_bad")
 
 
 def _payload_text(df: DataFrame, value_col: str) -> DataFrame:

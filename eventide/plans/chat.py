@@ -15,7 +15,7 @@ from eventide.functions.timefmt import event_time_millis
 from eventide.operators.decode import decode_chat
 from eventide.operators.windows import window_aggregate
 from eventide.sources.generators import DEFAULT_START_MS, generate_chat
-from eventide.sources.topics import distinct_records, read_topic
+from eventide.sources.topics import decoded_records, read_topic
 
 WINDOW = "10 seconds"
 
@@ -23,8 +23,7 @@ WINDOW = "10 seconds"
 def chat_records(spark: SparkSession, chat_feed: str, *, on_error: str = "drop") -> DataFrame:
     """Distinct chat records of a topic table, decoded; keeps partition, offset and broker time."""
     raw = read_topic(spark, chat_feed, ("partition", "offset", "timestamp", "value"))
-    decoded = decode_chat(raw, on_error=on_error, keep=("partition", "offset", "timestamp"))
-    return distinct_records(decoded)
+    return decoded_records(raw, lambda df: decode_chat(df, on_error=on_error, keep=("partition", "offset", "timestamp")))
 
 
 def decoded_chat(spark: SparkSession, chat_feed: str, *, on_error: str = "drop") -> DataFrame:

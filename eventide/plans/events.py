@@ -17,7 +17,7 @@ from eventide.functions.timefmt import event_time_millis, truncated_event_time
 from eventide.operators.decode import decode_event
 from eventide.operators.windows import first_by, window_aggregate
 from eventide.schemas import ARRIVAL, ROLLUP_COLUMNS
-from eventide.sources.topics import distinct_records, read_topic
+from eventide.sources.topics import decoded_records, read_topic
 
 WINDOW = "1 minute"
 WATERMARK_DELAY = "5 seconds"
@@ -29,14 +29,16 @@ def event_records(
 ) -> DataFrame:
     """Distinct decoded business events with partition, offset and broker time."""
     raw = read_topic(spark, event_feed, ("partition", "offset", "timestamp", "value"))
-    decoded = decode_event(
+    return decoded_records(
         raw,
-        defaults=defaults,
-        require_time=require_time,
-        on_error=on_error,
-        keep=("partition", "offset", "timestamp"),
+        lambda df: decode_event(
+            df,
+            defaults=defaults,
+            require_time=require_time,
+            on_error=on_error,
+            keep=("partition", "offset", "timestamp"),
+        ),
     )
-    return distinct_records(decoded)
 
 
 def event_ingest(spark: SparkSession, event_feed: str) -> DataFrame:

@@ -21,7 +21,7 @@ from eventide.operators.windows import first_by, window_aggregate
 from eventide.schemas import ARRIVAL
 from eventide.sources.generators import DEFAULT_START_MS, generate_login_lines, generate_login_records
 from eventide.sources.tables import read_login_records
-from eventide.sources.topics import distinct_records, read_topic
+from eventide.sources.topics import decoded_records, read_topic
 
 WINDOW = "10 seconds"
 WATERMARK_DELAY = "3 seconds"
@@ -30,8 +30,7 @@ WATERMARK_DELAY = "3 seconds"
 def login_line_records(spark: SparkSession, login_feed: str, *, on_error: str = "drop") -> DataFrame:
     """Distinct decoded login lines with partition, offset and broker time."""
     raw = read_topic(spark, login_feed, ("partition", "offset", "timestamp", "value"))
-    decoded = decode_lines(raw, on_error=on_error, keep=("partition", "offset", "timestamp"))
-    return distinct_records(decoded)
+    return decoded_records(raw, lambda df: decode_lines(df, on_error=on_error, keep=("partition", "offset", "timestamp")))
 
 
 def decode_login_lines(spark: SparkSession, login_feed: str) -> DataFrame:

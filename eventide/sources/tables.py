@@ -13,7 +13,7 @@ def read_login_records(spark: SparkSession, path: str) -> DataFrame:
     """Login records ``(seq, name, login_time, num)``; ``seq`` is arrival order."""
     from eventide.sources.topics import spread
 
-    return spread(spark.read.parquet(path))
+    return spread(spark.read.parquet(path), ("seq",))
 
 
 def read_login_records_stream(

@@ -9,6 +9,7 @@ rows equal in (topic, partition, offset) are copies of one record.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,29 +17,47 @@ from pyspark.sql import functions as F
 from eventide.schemas import TOPIC
 
 
-def spread(df: DataFrame) -> DataFrame:
+def few_splits(df: DataFrame) -> bool:
+    """True when a scan yields fewer splits than the session has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
     """Spread a scan over all cores when its files yield fewer splits than cores.
 
     Decoding is CPU-bound per record.  A table stored as a few large row groups scans in
-    a few tasks, so it is dealt round-robin over the session's cores first.  A scan that
-    already has at least as many splits as cores (any table of real size) is returned
-    unchanged, with no shuffle.
+    a few tasks, so it is hash-partitioned over the cores first (by ``keys``, a record id,
+    so the partitioning also serves the de-duplication that follows).  A scan that already
+    has at least as many splits as cores (any table of real size) is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if not few_splits(df):
         return df
-    return df.repartition(cores)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def read_topic(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read exported topic records (Parquet with the Kafka columns) as a batch DataFrame.
 
-    ``columns`` prunes the scan; the result is spread over the cores for decoding.
+    ``columns`` prunes the scan.
     """
     df = spark.read.parquet(path)
-    if columns:
-        df = df.select(*columns)
-    return spread(df)
+    return df.select(*columns) if columns else df
+
+
+def decoded_records(
+    raw: DataFrame, decode: Callable[[DataFrame], DataFrame], keys: tuple[str, ...] = ("partition", "offset")
+) -> DataFrame:
+    """Decode topic records and keep one row per record (copies are identical rows).
+
+    One shuffle keyed by the record id serves both: it runs before decoding when the
+    scan has few splits (so decoding uses every core), otherwise after decoding (so only
+    the narrow typed rows move).  The de-duplicating aggregate then needs no shuffle of
+    its own, and never hashes payload text.
+    """
+    if few_splits(raw):
+        return decode(spread(raw, keys)).dropDuplicates()
+    return decode(raw).repartition(*keys).dropDuplicates()
 
 
 def read_topic_stream(
