@@ -14,10 +14,13 @@ Plan, for N records and P slices:
    when one key or one instant holds a large share of the records.
 2. Within each slice, rows are sorted by arrival and a vectorized pandas scan computes
    the running maximum of the earlier rows of the slice.
+   The scan runs on Arrow batches (``mapInArrow``): only the event-time column is read
+   into numpy, every other column passes through untouched.
 3. The scanned rows are checkpointed to the session's checkpoint folder: slice numbers
    must stay the same for both uses below, also when a task is re-run.
-4. The maximum of each slice (P rows) gets an exclusive prefix maximum over slices; that
-   table is at most P rows, so it is broadcast to finish every row's watermark.
+4. The maximum of each slice (P rows, gathered on the driver) gets an exclusive prefix
+   maximum over slices; that table is at most P rows, so it is broadcast to finish every
+   row's watermark.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,21 +41,19 @@ MAX_SLICES = 100_000
 _LONG_MIN = np.iinfo(np.int64).min
 
 
-def _scan(event_col: str) -> callable:
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan(event_col: str, names: list[str]):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         slice_id = TaskContext.get().partitionId()
         running = _LONG_MIN
-        for pdf in batches:
-            ev = pdf[event_col].to_numpy(dtype=np.int64, na_value=_LONG_MIN)
+        for rb in batches:
+            ev = rb.column(event_col).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
             cm = np.maximum.accumulate(np.concatenate(([running], ev)))
             prev = cm[:-1]
             running = int(cm[-1])
-            out = pdf.copy()
-            out["_slice"] = np.int32(slice_id)
-            out["_prev_local"] = pd.array(np.where(prev == _LONG_MIN, None, prev), dtype="Int64")
-            yield out
+            cols = [*rb.columns, pa.array(np.full(len(ev), slice_id, dtype=np.int32)), pa.array(prev, mask=prev == _LONG_MIN)]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return scan
 
@@ -82,15 +83,19 @@ def replay_watermark(
         list(df.schema.fields)
         + [T.StructField("_slice", T.IntegerType()), T.StructField("_prev_local", T.LongType())]
     )
-    scanned = ranged.mapInPandas(_scan(event_micros), schema).checkpoint(eager=True)
-
-    per_slice = scanned.groupBy("_slice").agg(F.max(event_micros).alias("_slice_max"))
-    w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_slice.select(
-        "_slice", "_slice_max", F.max("_slice_max").over(w).alias("_prev_slices")
-    ).checkpoint(eager=True)
-    overall = prefix.agg(F.max("_slice_max")).first()[0]
-    joined = scanned.join(F.broadcast(prefix.drop("_slice_max")), "_slice", "left")
+    scanned = ranged.mapInArrow(_scan(event_micros, schema.fieldNames()), schema).checkpoint(eager=True)
+
+    # At most ``num_slices`` rows: the exclusive prefix maximum over slices.
+    maxima = sorted(
+        (r[0], r[1]) for r in scanned.groupBy("_slice").agg(F.max(event_micros)).collect() if r[1] is not None
+    )
+    prefix_rows, best = [], None
+    for slice_id, slice_max in maxima:
+        prefix_rows.append((slice_id, best))
+        best = slice_max if best is None else max(best, slice_max)
+    overall = best
+    prefix = spark.createDataFrame(prefix_rows, "_slice int, _prev_slices long")
+    joined = scanned.join(F.broadcast(prefix), "_slice", "left")
     out = joined.withColumn(
         "max_before", F.greatest(F.col("_prev_slices"), F.col("_prev_local"))
     ).drop("_slice", "_prev_local", "_prev_slices")
