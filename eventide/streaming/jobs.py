@@ -28,11 +28,12 @@ from eventide.operators.decode import decode_chat, decode_event, decode_login_li
 from eventide.functions.labels import message_type_label
 from eventide.functions.render import chat_type_line, chat_user_line, login_line
 from eventide.operators.windows import first_by, tumble
-from eventide.plans import chat, events, login
+from eventide.plans import chat, events, login, quarantine
 from eventide.schemas import ARRIVAL, ROLLUP_COLUMNS
 from eventide.sinks.jdbc import JdbcTarget, write_batch_once
 from eventide.sinks.shards import write_shards_to_tables
 from eventide.sinks.text import LOGIN_PREFIX, RECORD_BANNER_DASHES, RECORD_TRAILER_PLUSES, USER_BANNER_DASHES, banner_framed, prefixed_lines
+from eventide.sources.topics import topic_text
 from eventide.streaming.ontime import OnTimeStage
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
@@ -225,7 +226,7 @@ def start_event_ingest(topic: DataFrame, work: str, *, out: str, trigger: dict =
     return Job([_start(ev, f"{work}/checkpoints/ingest", trigger, sink=write)])
 
 
-def append_new_records(df: DataFrame, out: str, batch_id: int) -> None:
+def append_new_records(df: DataFrame, out: str, batch_id: int, *, keep_timestamp: bool = False) -> None:
     """Append the records of a micro-batch that earlier batches did not write.
 
     Copies are found by (partition, offset) among rows of earlier batches whose offsets
@@ -242,11 +243,40 @@ def append_new_records(df: DataFrame, out: str, batch_id: int) -> None:
             fresh = batch.join(recent.select("partition", "offset"), ["partition", "offset"], "left_anti")
         except Exception:
             fresh = batch
-        fresh.drop("timestamp").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        if not keep_timestamp:
+            fresh = fresh.drop("timestamp")
+        fresh.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
     finally:
         batch.unpersist()
 
 
+def start_topic_scan(topic: DataFrame, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER) -> Job:
+    """Topic records as text (topic, partition, offset, broker time, key, value) appended
+    to a Parquet table, each record once, also across restarts and re-delivered copies."""
+    text = topic_text(topic)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        append_new_records(df, out, batch_id, keep_timestamp=True)
+
+    return Job([_start(text, f"{work}/checkpoints/scan", trigger, sink=write)])
+
+
+def start_quarantine(topic: DataFrame, kind: str, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER) -> Job:
+    """Append the undecodable records of a topic stream (``kind``: chat, event or login)."""
+    decoders = {
+        "chat": quarantine.bad_chat,
+        "event": quarantine.bad_events,
+        "login": quarantine.bad_login_lines,
+    }
+    bad = decoders[kind](topic.select("topic", "partition", "offset", "timestamp", "value"))
+    bad = bad.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        append_new_records(df, out, batch_id, keep_timestamp=True)
+
+    return Job([_start(bad, f"{work}/checkpoints/quarantine_{kind}", trigger, sink=write)])
+
+
 # Login lines and records --------------------------------------------------------------
 
 

@@ -75,3 +75,33 @@ def test_login_counts_stream_matches_replay(spark, data_dir, work):
     got = spark.read.parquet(table).drop("batch")
     assert _normal(got.toPandas()) == _normal(replay.stream_login_counts(spark, path).toPandas())
     assert read_login_records_stream is not None
+
+
+def test_ingest_and_scan_streams_write_each_record_once(spark, data_dir, work):
+    from eventide import jobs
+    from eventide.streaming.jobs import start_event_ingest, start_quarantine, start_topic_scan
+
+    folder = os.path.join(data_dir, "sf0.001")
+    feed = spark.read.parquet(jobs.table(folder, "event_feed"))
+    cut = feed.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    watched = os.path.join(work, "in")
+    ingest, scan, bad = (os.path.join(work, n) for n in ("ingest", "scan", "bad"))
+    # The second run re-delivers part of the first one.
+    for i, part in enumerate([feed.filter(F.col("offset") <= cut), feed.filter(F.col("offset") >= cut // 2)]):
+        part.write.parquet(os.path.join(watched, f"run={i}"))
+        stream = spark.readStream.schema(TOPIC).option("basePath", watched).parquet(watched)
+        for job in (
+            start_event_ingest(stream, os.path.join(work, "j1"), out=ingest, trigger=ONCE),
+            start_topic_scan(stream, os.path.join(work, "j2"), out=scan, trigger=ONCE),
+            start_quarantine(stream, "event", os.path.join(work, "j3"), out=bad, trigger=ONCE),
+        ):
+            job.await_all()
+    got = spark.read.parquet(ingest).drop("batch")
+    want = jobs.event_ingest(spark, folder)
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    scanned = spark.read.parquet(scan).drop("batch")
+    assert scanned.count() == jobs.stream_topic_scan(spark, folder).count()
+    assert scanned.groupBy("partition", "offset").count().filter("count > 1").count() == 0
+    records = feed.select("partition", "offset").distinct().count()
+    assert spark.read.parquet(bad).count() + jobs.stream_json_table(spark, folder).count() == records
