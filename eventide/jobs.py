@@ -83,8 +83,9 @@ def event_rollup_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 @_utc
 def event_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared event table, registered for SQL as ``msg_event``."""
-    return events.register_event_table(events.event_table(spark, table(folder, "event_feed")))
+    """The declared event table, registered for SQL as ``msg_event`` (with arrival time)."""
+    full = events.register_event_table(events.event_table(spark, table(folder, "event_feed"), with_arrival=True))
+    return full.select(*events.EVENT_TABLE_COLUMNS)
 
 
 @_utc

@@ -67,12 +67,18 @@ def with_event_table_time(events: DataFrame) -> DataFrame:
     return events.withColumn("ts", truncated_event_time(F.col("create_time")))
 
 
-def event_table(spark: SparkSession, event_feed: str) -> DataFrame:
-    """The declared event table: decoded fields (NULL when missing) and whole-second ``ts``."""
-    ev = event_records(spark, event_feed, defaults=False, require_time=True)
-    return with_event_table_time(ev).select(
-        "partition", "offset", "biz_tag", "uid", "event", "tag", "create_time", "ts"
-    )
+EVENT_TABLE_COLUMNS = ("partition", "offset", "biz_tag", "uid", "event", "tag", "create_time", "ts")
+
+
+def event_table(spark: SparkSession, event_feed: str, *, with_arrival: bool = False) -> DataFrame:
+    """The declared event table: decoded fields (NULL when missing) and whole-second ``ts``.
+
+    ``with_arrival=True`` also keeps the broker ``timestamp``, which first-value queries
+    over the table order by.
+    """
+    ev = with_event_table_time(event_records(spark, event_feed, defaults=False, require_time=True))
+    cols = EVENT_TABLE_COLUMNS + (("timestamp",) if with_arrival else ())
+    return ev.select(*cols)
 
 
 def register_event_table(df: DataFrame, name: str = TABLE_NAME, *, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -83,6 +89,32 @@ def register_event_table(df: DataFrame, name: str = TABLE_NAME, *, delay: str =
     return df
 
 
+# The rollup as Spark SQL over the registered event table, for INSERT-style jobs that
+# select from the streaming view and insert into the sink table by column position.
+ROLLUP_SELECT_SQL = """
+SELECT min_by(biz_tag, CASE WHEN biz_tag IS NOT NULL THEN struct(timestamp, partition, offset) END) AS biz_tag,
+       min_by(event, CASE WHEN event IS NOT NULL THEN struct(timestamp, partition, offset) END) AS event,
+       min_by(tag, CASE WHEN tag IS NOT NULL THEN struct(timestamp, partition, offset) END) AS tag,
+       min_by(create_time, CASE WHEN create_time IS NOT NULL THEN struct(timestamp, partition, offset) END) AS create_time,
+       uid,
+       count(event) AS num
+FROM {table}
+GROUP BY uid, window(ts, '1 minute')
+"""
+
+
+def insert_by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rename a query's columns to the sink table's, by position (as ``INSERT INTO t SELECT``)."""
+    if len(df.columns) != len(columns):
+        raise ValueError(f"query has {len(df.columns)} columns, table {len(columns)}")
+    return df.toDF(*columns)
+
+
+def rollup_from_sql(spark: SparkSession, table: str = TABLE_NAME) -> DataFrame:
+    """The rollup selected with SQL from a registered event table, in the sink's column order."""
+    return insert_by_position(spark.sql(ROLLUP_SELECT_SQL.format(table=table)), ROLLUP_COLUMNS)
+
+
 def rollup_aggregates(order: Sequence[str]) -> list[Column]:
     """First non-NULL attributes in ``order`` and the count of non-NULL events."""
     return [

@@ -68,6 +68,16 @@ def good_login_records(records: DataFrame) -> DataFrame:
     return records.filter(F.col("login_time").isNotNull())
 
 
+def register_login_table(records: DataFrame, name: str = "login_records", *, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Expose login records as a table with ``event_time`` (from ``login_time``) as its
+    time attribute; a streaming table gets its watermark."""
+    timed = good_login_records(records).withColumn("event_time", event_time_millis(F.col("login_time")))
+    if timed.isStreaming:
+        timed = timed.withWatermark("event_time", delay)
+    timed.createOrReplaceTempView(name)
+    return timed
+
+
 def count_logins(records: DataFrame, *, size: str = WINDOW, tz: str | None = None) -> DataFrame:
     """Changelog rows ``is_add, name, cnt, window_start, window_end, row_time, record``."""
     timed = records.withColumn("event_time", event_time_millis(F.col("login_time")))

@@ -175,10 +175,19 @@ def start_chat_reports(
 # Business events ----------------------------------------------------------------------
 
 
-def event_table_stream(topic: DataFrame) -> DataFrame:
-    """The declared event table over a topic stream, registered as ``msg_event`` with its watermark."""
+def event_table_stream(topic: DataFrame, name: str = events.TABLE_NAME) -> DataFrame:
+    """The declared event table over a topic stream, registered as ``msg_event``.
+
+    The view carries the 5 s watermark on ``ts`` and keeps one row per record within the
+    watermark, so SQL over it (``events.rollup_from_sql``) runs with Spark's own
+    per-micro-batch watermark.  ``start_event_rollup`` is the job whose lateness follows
+    the record-at-a-time rule.
+    """
     ev = decode_event(topic, defaults=False, require_time=True, on_error="drop", keep=ARRIVAL)
-    return events.register_event_table(events.with_event_table_time(ev))
+    table = events.with_event_table_time(ev).withWatermark("ts", events.WATERMARK_DELAY)
+    table = table.dropDuplicatesWithinWatermark(["partition", "offset"])
+    table.createOrReplaceTempView(name)
+    return table
 
 
 def start_event_rollup(
