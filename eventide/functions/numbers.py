@@ -17,7 +17,8 @@ def lenient_integral(v: Column, type_name: str, missing: Column | int | None) ->
     zero.  Returns ``(value, ok)``: ``ok`` is false for non-numeric or out-of-range text.
     """
     default = missing if isinstance(missing, Column) else F.lit(missing).cast(type_name)
-    as_number = v.try_cast("decimal(38,18)").try_cast(type_name)
+    # Integral text casts directly; only other text (1.9, 1e3, ...) is parsed as a decimal.
+    as_number = F.coalesce(v.try_cast(type_name), v.try_cast("decimal(38,18)").try_cast(type_name))
     value = (
         F.when(v.isNull(), default)
         .when((v == F.lit("")) | (v == F.lit("false")), F.lit(0).cast(type_name))

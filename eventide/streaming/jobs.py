@@ -37,6 +37,8 @@ from eventide.sources.topics import topic_text
 from eventide.streaming.ontime import OnTimeStage
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
+# The database sink flushes its batches every second.
+DATABASE_TRIGGER = {"processingTime": "1 second"}
 
 
 @dataclass
@@ -195,7 +197,7 @@ def start_event_rollup(
     work: str,
     *,
     target: JdbcTarget,
-    trigger: dict = DEFAULT_TRIGGER,
+    trigger: dict = DATABASE_TRIGGER,
     shard_targets: list[JdbcTarget] | None = None,
 ) -> Job:
     """The rollup job: per user and one-minute window, inserted into the database table.
