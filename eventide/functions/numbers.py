@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Integral text: an optional sign and decimal digits only.
-INTEGRAL_PATTERN = r"^[+-]?[0-9]+$"
+# Integral text: an optional sign and decimal digits only, to the very end of the text
+# (``\z``: unlike ``$``, no trailing line feed is allowed).
+INTEGRAL_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def lenient_integral(v: Column, type_name: str, missing: Column | int | None) -> tuple[Column, Column]:

@@ -103,6 +103,9 @@ GROUP BY uid, window(ts, '1 minute')
 """
 
 
+ROLLUP_SCHEMA = "biz_tag string, event string, tag string, create_time bigint, uid int, num bigint"
+
+
 def insert_by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rename a query's columns to the sink table's, by position (as ``INSERT INTO t SELECT``)."""
     if len(df.columns) != len(columns):

@@ -98,3 +98,8 @@ def test_decoder_parses_once(spark):
     df = decode_chat(topic_rows(spark, ['{"userId":1}']), on_error="drop").filter(F.col("user_id") > 0)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_login_numbers_allow_no_trailing_line_feed(spark):
+    out = decode_login_lines(topic_rows(spark, ["ann:1704067205\n:1", "ann:1704067205:1\n", "ann:1704067205:1"]), on_error="drop")
+    assert [(r.offset, r.n) for r in out.collect()] == [(2, 1)]
