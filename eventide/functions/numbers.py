@@ -34,3 +34,14 @@ def strict_integral(v: Column, type_name: str) -> tuple[Column, Column]:
     """Parse text that must be ``[+-]digits`` and fit ``type_name``; returns ``(value, ok)``."""
     value = F.when(v.rlike(INTEGRAL_PATTERN), v.try_cast(type_name))
     return value, value.isNotNull()
+
+
+# Largest epoch values whose microseconds fit a Spark timestamp (a signed 64-bit count).
+MAX_EPOCH_MS = (2**63 - 1) // 1000
+MAX_EPOCH_S = (2**63 - 1) // 1_000_000
+
+
+def fits_timestamp(v: Column, unit: str) -> Column:
+    """True when epoch ``v`` (``"ms"`` or ``"s"``) can be held by a timestamp; NULL passes."""
+    bound = MAX_EPOCH_MS if unit == "ms" else MAX_EPOCH_S
+    return v.isNull() | v.between(-bound, bound)

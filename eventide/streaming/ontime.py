@@ -67,12 +67,22 @@ class OnTimeStage:
         return f"{self.path}/maxima"
 
     def _max_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        try:
-            maxima = spark.read.parquet(self.maxima_path)
-        except Exception:
+        # Each batch stores the largest event time up to and including itself, so only
+        # the latest earlier batch is read.
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.maxima_path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        earlier = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and name[6:].lstrip("-").isdigit() and int(name[6:]) < batch_id:
+                earlier.append(int(name[6:]))
+        if not earlier:
             return None
-        row = maxima.filter(F.col("batch") < batch_id).agg(F.max("max_us")).first()
-        return None if row is None else row[0]
+        row = spark.read.parquet(f"{self.maxima_path}/batch={max(earlier)}").first()
+        return None if row is None else row["max_us"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,7 +100,7 @@ class OnTimeStage:
         on_time.write.mode("overwrite").parquet(f"{self.on_time_path}/batch={batch_id}")
         marked.filter(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{self.late_path}/batch={batch_id}")
         overall = max([m for m in (prev, batch_max) if m is not None], default=None)
-        spark.createDataFrame([(batch_id, overall)], "batch long, max_us long").write.mode("overwrite").parquet(
+        spark.createDataFrame([(overall,)], "max_us long").write.mode("overwrite").parquet(
             f"{self.maxima_path}/batch={batch_id}"
         )
 

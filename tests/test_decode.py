@@ -103,3 +103,12 @@ def test_decoder_parses_once(spark):
 def test_login_numbers_allow_no_trailing_line_feed(spark):
     out = decode_login_lines(topic_rows(spark, ["ann:1704067205\n:1", "ann:1704067205:1\n", "ann:1704067205:1"]), on_error="drop")
     assert [(r.offset, r.n) for r in out.collect()] == [(2, 1)]
+
+
+def test_unrepresentable_event_times_are_undecodable(spark):
+    chat = decode_chat(topic_rows(spark, ['{"sendTime":9000000000000000000}', '{"sendTime":5}']), on_error="drop")
+    assert [r.send_time for r in chat.collect()] == [5]
+    ev = decode_event(topic_rows(spark, ['{"create_time":-9000000000000000000}', '{"create_time":7}']), on_error="drop")
+    assert [r.create_time for r in ev.collect()] == [7]
+    lines = decode_login_lines(topic_rows(spark, ["a:9000000000000000:1", "a:9:1"]), on_error="drop")
+    assert [r.epoch_s for r in lines.collect()] == [9]
