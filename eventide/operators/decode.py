@@ -38,7 +38,7 @@ def emit_rows(src: DataFrame, keep: Sequence[str], fields: Sequence[Column], ok:
     ``fields`` are aliased Columns over ``src``; ``ok`` says whether the record decoded.
     Rows are emitted as a flat map (``inline`` of a zero- or one-element array) so the
     parse is evaluated once per record: a plain filter on ``ok`` would be pushed below
-    the parsing projection and re-evaluate the parser for every reference.
+    the parsing projection and re-evaluate the parser once per use of a field.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")

@@ -54,7 +54,7 @@ def count_by_type(
 
     Unknown codes keep their row and count, with a NULL label and an empty line.
     ``legacy_labels=True`` prints ``SINGLE_CHAT`` for every defined code, as the
-    original report did.
+    legacy report does (its label switch falls through).
     """
     counts = window_aggregate(
         with_chat_time(msgs), ["msg_type"], "event_time", size, [F.count(F.lit(1)).alias("msg_count")]
@@ -83,7 +83,7 @@ def chat_type_counts(spark: SparkSession, chat_feed: str, *, legacy_labels: bool
 
 
 def chat_type_counts_legacy(spark: SparkSession, chat_feed: str) -> DataFrame:
-    """Per-type counts with the original label fall-through (every defined code ``SINGLE_CHAT``)."""
+    """Per-type counts with the legacy label fall-through (every defined code ``SINGLE_CHAT``)."""
     return chat_type_counts(spark, chat_feed, legacy_labels=True)
 
 
