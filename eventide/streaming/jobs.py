@@ -10,6 +10,10 @@ records with an ordinary watermark and emits each window once, when it closes
 (append mode).  The aggregate de-duplicates records on (partition, offset, window);
 that state is evicted with the window, so it stays bounded.
 
+Text and table outputs written from ``foreachBatch`` go to one folder per micro-batch
+(``batch=<id>``), overwritten when a batch is replayed after a failure, so every line is
+written once.
+
 ``trigger`` is passed to ``DataStreamWriter.trigger``: ``{"processingTime": "60
 seconds"}`` commits a checkpoint every minute; ``{"availableNow": True}`` processes what
 is there and stops.
@@ -155,17 +159,17 @@ def start_chat_reports(
 
     def write_users(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        banner_framed(df, "line", dashes=USER_BANNER_DASHES).write.mode("append").text(user_out)
+        banner_framed(df, "line", dashes=USER_BANNER_DASHES).write.mode("overwrite").text(f"{user_out}/batch={batch_id}")
         if user_table:
-            df.write.mode("append").parquet(f"{user_table}/batch={batch_id}")
+            df.write.mode("overwrite").parquet(f"{user_table}/batch={batch_id}")
         df.unpersist()
 
     q1 = _start(users, f"{work}/checkpoints/users", trigger, sink=write_users)
     if type_table:
         def write_types(df: DataFrame, batch_id: int) -> None:
             df = df.persist()
-            prefixed_lines(df).write.mode("append").text(type_out)
-            df.write.mode("append").parquet(f"{type_table}/batch={batch_id}")
+            prefixed_lines(df).write.mode("overwrite").text(f"{type_out}/batch={batch_id}")
+            df.write.mode("overwrite").parquet(f"{type_table}/batch={batch_id}")
             df.unpersist()
 
         q2 = _start(types, f"{work}/checkpoints/types", trigger, sink=write_types)
@@ -308,7 +312,7 @@ def start_login_totals(topic: DataFrame, work: str, *, out: str, trigger: dict =
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.withColumn("line", login_line(F.col("name"), F.col("total"))).persist()
-        prefixed_lines(df, prefix=LOGIN_PREFIX).write.mode("append").text(out)
+        prefixed_lines(df, prefix=LOGIN_PREFIX).write.mode("overwrite").text(f"{out}/batch={batch_id}")
         if table:
             df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
         df.unpersist()
@@ -334,7 +338,7 @@ def start_login_counts(records: DataFrame, work: str, *, out: str, trigger: dict
         df = df.persist()
         banner_framed(
             df, "record", dashes=RECORD_BANNER_DASHES, space=True, trailer="+" * RECORD_TRAILER_PLUSES
-        ).write.mode("append").text(out)
+        ).write.mode("overwrite").text(f"{out}/batch={batch_id}")
         if table:
             df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
         df.unpersist()
