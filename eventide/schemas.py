@@ -20,6 +20,10 @@ TOPIC = T.StructType(
 # Arrival order of topic records: broker time, then partition, then offset.
 ARRIVAL = ("timestamp", "partition", "offset")
 
+# Arrival order of login records: ``seq``, with the record's fields as tie-breakers so the
+# order is total even if a source repeats a sequence number.
+RECORD_ORDER = ("seq", "login_time", "name", "num")
+
 # Typed login records as a source emits them.
 LOGIN_RECORD = T.StructType(
     [

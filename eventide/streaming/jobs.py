@@ -33,7 +33,7 @@ from eventide.functions.labels import message_type_label
 from eventide.functions.render import chat_type_line, chat_user_line, login_line
 from eventide.operators.windows import first_by, tumble
 from eventide.plans import chat, events, login, quarantine
-from eventide.schemas import ARRIVAL, ROLLUP_COLUMNS
+from eventide.schemas import ARRIVAL, RECORD_ORDER, ROLLUP_COLUMNS
 from eventide.sinks.jdbc import JdbcTarget, write_batch_once
 from eventide.sinks.shards import write_shards_to_tables
 from eventide.sinks.text import LOGIN_PREFIX, RECORD_BANNER_DASHES, RECORD_TRAILER_PLUSES, USER_BANNER_DASHES, banner_framed, prefixed_lines
@@ -327,10 +327,10 @@ def start_login_counts(records: DataFrame, work: str, *, out: str, trigger: dict
     followed by 22 plus signs.
     """
     timed = login.good_login_records(records).withColumn("event_time", F.timestamp_millis(F.col("login_time")))
-    stage, q0 = start_on_time(timed, work, event_time="event_time", size=login.WINDOW, order=("seq",), delay_s=3, trigger=trigger)
+    stage, q0 = start_on_time(timed, work, event_time="event_time", size=login.WINDOW, order=RECORD_ORDER, delay_s=3, trigger=trigger)
     _settle(q0, trigger)
     on_time = stage.on_time_stream(records.sparkSession, timed.schema, login.WATERMARK_DELAY)
-    windowed = _windowed(on_time, login.WINDOW, ("seq",), "event_time")
+    windowed = _windowed(on_time, login.WINDOW, RECORD_ORDER, "event_time")
     counts = _flatten(windowed.groupBy("name", "window").agg(F.count("num").alias("cnt")), ["name"])
     changelog = login.inserts_only(login.as_changelog(counts))
 
