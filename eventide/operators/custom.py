@@ -4,7 +4,8 @@
   ``array<struct>`` Column built from the record's columns (``inline`` expands it).
 * ``aggregate_windows``: an incremental aggregate per key and window.  A Spark aggregate
   Column already is create/add/merge/result (partial aggregates are merged after the
-  shuffle), so the caller passes aggregate Columns and gets map-side combining for free.
+  shuffle), so the caller passes aggregate Columns and gets map-side combining for free;
+  ``incremental_aggregate`` adds a result step over an accumulator of such fields.
 * ``reduce_windows``: combine the records of a key and window into one record of the
   same shape, with one rule per column (sum, min, max, or first/last in arrival order).
 * ``finish_windows``: a finishing step over each window result with its key and bounds
@@ -39,6 +40,28 @@ def aggregate_windows(
     return window_aggregate(df, keys, event_time, size, [c.alias(n) for n, c in aggregates.items()])
 
 
+def incremental_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    size: str,
+    accumulators: Mapping[str, Column],
+    result: Callable[[Mapping[str, Column]], Mapping[str, Column]],
+) -> DataFrame:
+    """An incremental aggregate given as an accumulator and a result function.
+
+    ``accumulators`` names the fields of the accumulator, each a built-in aggregate
+    (``F.count``, ``F.sum``, ``F.max``, ``F.min_by`` ...): Spark creates each field's zero,
+    adds rows to it, and merges partial accumulators after the shuffle.  ``result`` maps
+    the finished fields (as Columns) to the output Columns, like a ``getResult`` step.
+    Output: keys, window bounds and the result columns.
+    """
+    acc = aggregate_windows(df, keys, event_time, size, accumulators)
+    fields = {name: F.col(name) for name in accumulators}
+    outputs = result(fields)
+    return acc.select(*keys, "window_start", "window_end", *[c.alias(n) for n, c in outputs.items()])
+
+
 def _last_by(value: str, order: Sequence[str]) -> Column:
     return F.max_by(F.col(value), arrival(order))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import event_time_millis, event_time_seconds, report_time
-from eventide.operators.custom import aggregate_windows, finish_windows, flat_map, reduce_windows
+from eventide.operators.custom import aggregate_windows, finish_windows, flat_map, incremental_aggregate, reduce_windows
 from eventide.plans import chat, events, login
 from eventide.schemas import ARRIVAL
 from eventide.sources.tables import read_login_records
@@ -54,53 +54,45 @@ def activity_by_role(spark: SparkSession, chat_feed: str, event_feed: str, login
     return aggregate_windows(rows, ["topic", "role", "key"], "event_time", WINDOW, {"records": F.count(F.lit(1))})
 
 
+def _activity(time_col: str):
+    # Accumulator: count, first and last time; result: the count, the bounds and a rate.
+    accumulators = {
+        "n": F.count(F.lit(1)),
+        "first_ms": F.min(time_col),
+        "last_ms": F.max(time_col),
+    }
+
+    def result(acc):
+        span = acc["last_ms"] - acc["first_ms"]
+        return {
+            "records": acc["n"],
+            "first_ms": acc["first_ms"],
+            "last_ms": acc["last_ms"],
+            "per_second": F.when(span > 0, acc["n"] * 1000.0 / span),
+        }
+
+    return accumulators, result
+
+
 def chat_and_login_aggregates(spark: SparkSession, chat_feed: str, login_records: str) -> DataFrame:
     """Caller aggregates per key and 10 s window: chat per sender, logins per name.
 
-    Each aggregate is incremental: partial results are combined map-side and merged
-    after the shuffle, so a busy key never gathers its rows in one place.
+    Each is an incremental aggregate: an accumulator (count, first and last time) built
+    with partial aggregates that are combined map-side and merged after the shuffle, so a
+    busy key never gathers its rows in one place, and a result step that derives the rate.
     """
     msgs = chat.with_chat_time(chat.decoded_chat(spark, chat_feed))
-    chat_aggs = aggregate_windows(
-        msgs,
-        ["user_id"],
-        "event_time",
-        WINDOW,
-        {
-            "records": F.count(F.lit(1)),
-            "distinct_types": F.approx_count_distinct("msg_type"),
-            "first_send_time": F.min("send_time"),
-            "last_send_time": F.max("send_time"),
-        },
-    ).select(
-        F.lit("chat_msg").alias("source"),
-        F.col("user_id").cast("string").alias("key"),
-        "window_start",
-        "window_end",
-        "records",
-        "first_send_time",
-        "last_send_time",
+    acc, result = _activity("send_time")
+    chat_aggs = incremental_aggregate(msgs, ["user_id"], "event_time", WINDOW, acc, result).select(
+        F.lit("chat_msg").alias("source"), F.col("user_id").cast("string").alias("key"),
+        "window_start", "window_end", "records", "first_ms", "last_ms", "per_second",
     )
     recs = login.good_login_records(read_login_records(spark, login_records))
     recs = recs.withColumn("event_time", event_time_millis(F.col("login_time")))
-    login_aggs = aggregate_windows(
-        recs,
-        ["name"],
-        "event_time",
-        WINDOW,
-        {
-            "records": F.count(F.lit(1)),
-            "first_send_time": F.min("login_time"),
-            "last_send_time": F.max("login_time"),
-        },
-    ).select(
-        F.lit("login_records").alias("source"),
-        F.col("name").alias("key"),
-        "window_start",
-        "window_end",
-        "records",
-        "first_send_time",
-        "last_send_time",
+    acc, result = _activity("login_time")
+    login_aggs = incremental_aggregate(recs, ["name"], "event_time", WINDOW, acc, result).select(
+        F.lit("login_records").alias("source"), F.col("name").alias("key"),
+        "window_start", "window_end", "records", "first_ms", "last_ms", "per_second",
     )
     return chat_aggs.unionByName(login_aggs)
 

@@ -118,3 +118,16 @@ def test_login_counts_changelog(spark):
         "rowTime=2024-01-01 00:00:09.999})"
     )
     assert [r.record for r in out if r.name is None][0].startswith("(true,Result{name='null', cnt=1,")
+
+
+def test_incremental_aggregate_result_step(spark):
+    from eventide.operators.custom import incremental_aggregate
+
+    msgs = _chat(spark, F1).withColumn("event_time", F.timestamp_millis("send_time"))
+    out = incremental_aggregate(
+        msgs, ["user_id"], "event_time", "10 seconds",
+        {"n": F.count(F.lit(1)), "rooms": F.count_if(F.col("msg_type") == 4)},
+        lambda acc: {"n": acc["n"], "room_share": acc["rooms"] / acc["n"]},
+    ).collect()
+    got = {(r.user_id, int(r.window_start.timestamp()) - T0 // 1000): (r.n, r.room_share) for r in out}
+    assert got[(1, 0)] == (3, 1 / 3) and got[(2, 0)] == (2, 0.0)

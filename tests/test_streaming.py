@@ -60,6 +60,9 @@ def test_chat_fan_out_matches_replay(spark, data_dir, work):
     assert _normal(got_types.toPandas()) == _normal(replay.stream_chat_type_counts(spark, chat_feed).toPandas())
     banners = spark.read.text(os.path.join(work, "u")).filter(F.col("value").startswith("-" * 17)).count()
     assert banners == got_users.count()
+    cols = ["partition", "offset", "user_id", "msg_type", "event_time", "window_end", "watermark"]
+    late = job.stage.late_records(spark).select(*cols)
+    assert _normal(late.toPandas()) == _normal(replay.stream_chat_late_rows(spark, chat_feed).toPandas())
 
 
 def test_login_counts_stream_matches_replay(spark, data_dir, work):
