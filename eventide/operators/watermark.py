@@ -58,6 +58,17 @@ def _scan(event_col: str, names: list[str]):
     return scan
 
 
+def default_slices(df: DataFrame) -> int:
+    """Slices for a replay: at least the shuffle partitions, the cores and the input splits,
+    so a slice stays about the size of one input split as the table grows."""
+    spark = df.sparkSession
+    return max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        spark.sparkContext.defaultParallelism,
+        df.rdd.getNumPartitions(),
+    )
+
+
 def replay_watermark(
     df: DataFrame,
     event_micros: str,
@@ -74,7 +85,7 @@ def replay_watermark(
     """
     spark = df.sparkSession
     if num_slices is None:
-        num_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_slices = default_slices(df)
     num_slices = max(1, min(int(num_slices), MAX_SLICES))
     ensure_checkpoint_dir(spark)
 

@@ -3,22 +3,24 @@
 Runs may deliver overlapping records; a record counts once however often it arrives,
 and a run that touches a window merges with what earlier runs brought to that window.
 
-Layout under the table folder (all written by Spark's executors):
-
-* ``records/run=<batch_id>/``: the distinct decoded records each run brought, partitioned
-  by window day, so a merge reads only the days its run touched;
-* ``versions/v=<batch_id>/``: the whole table after that run;
-* ``_log/<n>_<batch_id>``: commit markers; the highest ``n`` names the published version.
-
-A run stages its records and writes its version, then publishes with one small marker
-file, so readers see either the old or the new version.  A batch id already in the log
-changes nothing.  Only touched keys are recomputed: their records are found with a
-semi-join on (uid, window_start, window day), so the day partitions prune the scan.
+Layout under the table folder (all data written by Spark's executors):
+
+* ``records/run=<batch_id>/window_day=<day>/``: the distinct decoded records each run
+  brought, by window day;
+* ``versions/v=<batch_id>/window_day=<day>/``: the table rows of the days that run
+  touched, rewritten whole for those days only;
+* ``_log/<n>_<batch_id>``: commit markers; each holds the manifest (for every day, the
+  version that holds it), and the highest ``n`` is the published table.
+
+A run stages its records and writes the new rows of its days, then publishes with one
+small marker file, so readers see either the old or the new table.  A batch id already in
+the log changes nothing.  A run reads and rewrites only the days it touched: their staged
+records (day partitions prune the scan) and their previous rows.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +31,10 @@ from eventide.schemas import ARRIVAL
 
 KEYS = ("uid", "window_start")
 COLUMNS = ("uid", "window_start", "biz_tag", "event", "tag", "create_time", "num")
+SCHEMA = "uid int, window_start timestamp, biz_tag string, event string, tag string, create_time bigint, num bigint"
 _MARK = re.compile(r"^(\d{10})_(-?\d+)$")
 
 
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 class RollupUpsertTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -43,48 +42,62 @@ class RollupUpsertTable:
 
     # Commit log -------------------------------------------------------------------------
 
-    def _log_dir(self) -> str:
-        return f"{self.path}/_log"
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _marks(self) -> list[tuple[int, int]]:
-        fs, p = self._fs(self._log_dir())
+    def _marks(self) -> list[tuple[int, int, str]]:
+        fs, p = self._fs(f"{self.path}/_log")
         if not fs.exists(p):
             return []
         out = []
         for status in fs.listStatus(p):
             m = _MARK.match(status.getPath().getName())
             if m:
-                out.append((int(m.group(1)), int(m.group(2))))
+                out.append((int(m.group(1)), int(m.group(2)), status.getPath().toString()))
         return sorted(out)
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
     def committed_batches(self) -> list[int]:
-        return [b for _, b in self._marks()]
+        return [b for _, b, _ in self._marks()]
 
-    def _publish(self, batch_id: int) -> None:
+    def manifest(self) -> dict[str, int]:
+        """Day -> batch id of the version holding that day's rows (published table)."""
+        marks = self._marks()
+        if not marks:
+            return {}
+        fs, p = self._fs(marks[-1][2])
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return {d: int(b) for d, b in json.loads(text)["days"].items()}
+
+    def _publish(self, batch_id: int, days: dict[str, int]) -> None:
         n = len(self._marks())
-        fs, p = self._fs(f"{self._log_dir()}/{n:010d}_{batch_id}")
+        fs, p = self._fs(f"{self.path}/_log/{n:010d}_{batch_id}")
         out = fs.create(p, False)
-        out.write(bytearray(f"versions/v={batch_id}\n", "utf-8"))
+        out.write(bytearray(json.dumps({"days": days}, sort_keys=True) + "\n", "utf-8"))
         out.close()
 
     # Reading ----------------------------------------------------------------------------
 
-    def current_version(self) -> int | None:
-        marks = self._marks()
-        return marks[-1][1] if marks else None
+    def _day_paths(self, days: dict[str, int]) -> list[str]:
+        return [f"{self.path}/versions/v={b}/window_day={d}" for d, b in sorted(days.items())]
+
+    def _read_days(self, days: dict[str, int]) -> DataFrame:
+        paths = self._day_paths(days)
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMA)
+        return self.spark.read.schema(SCHEMA).parquet(*paths).select(*COLUMNS)
 
     def read(self) -> DataFrame:
         """The published table (empty before the first run)."""
-        v = self.current_version()
-        if v is None:
-            schema = "uid int, window_start timestamp, biz_tag string, event string, tag string, create_time bigint, num bigint"
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path}/versions/v={v}").select(*COLUMNS)
+        return self._read_days(self.manifest())
 
     # Merging ----------------------------------------------------------------------------
 
@@ -96,22 +109,24 @@ class RollupUpsertTable:
         if batch_id in self.committed_batches():
             return False
         windowed = records.withColumn("window_start", F.window("ts", "1 minute").getField("start")).withColumn(
-            "window_day", F.to_date("window_start")
+            "window_day", F.date_format("window_start", "yyyy-MM-dd")
         )
         stage = f"{self.path}/records/run={batch_id}"
         windowed.write.mode("overwrite").partitionBy("window_day").parquet(stage)
 
+        staged = self.spark.read.option("basePath", stage).parquet(stage)
+        touched = staged.select("uid", "window_start", "window_day").dropDuplicates()
+        # The days of one run: a small list (one entry per calendar day it touches).
+        days = sorted(str(r[0]) for r in touched.select("window_day").distinct().collect())
+
         runs = [*self.committed_batches(), batch_id]
         all_records = (
             self.spark.read.option("basePath", f"{self.path}/records")
             .parquet(f"{self.path}/records")
-            .filter(F.col("run").isin(runs))
+            .filter(F.col("run").isin(runs) & F.col("window_day").isin(days))
             .drop("run")
             .dropDuplicates()
         )
-        touched = (
-            self.spark.read.parquet(stage).select("uid", "window_start", "window_day").dropDuplicates()
-        )
         on = (
             all_records["uid"].eqNullSafe(touched["uid"])
             & (all_records["window_start"] == touched["window_start"])
@@ -120,16 +135,13 @@ class RollupUpsertTable:
         affected = all_records.join(touched, on, "left_semi").drop("window_start", "window_day")
         fresh = rollup_events(affected, ARRIVAL, with_window=True).select(*COLUMNS)
 
-        previous = self.read()
+        published = self.manifest()
+        previous = self._read_days({d: b for d, b in published.items() if d in days})
         keys = touched.select("uid", "window_start")
         kept = previous.join(
             keys, previous["uid"].eqNullSafe(keys["uid"]) & (previous["window_start"] == keys["window_start"]), "left_anti"
         )
-        version = kept.unionByName(fresh)
-        version.write.mode("overwrite").parquet(f"{self.path}/versions/v={batch_id}")
-        self._publish(batch_id)
+        rows = kept.unionByName(fresh).withColumn("window_day", F.date_format("window_start", "yyyy-MM-dd"))
+        rows.write.mode("overwrite").partitionBy("window_day").parquet(f"{self.path}/versions/v={batch_id}")
+        self._publish(batch_id, {**published, **{d: batch_id for d in days}})
         return True
-
-
-def folder_exists(path: str) -> bool:
-    return os.path.isdir(_local(path))

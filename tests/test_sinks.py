@@ -66,3 +66,21 @@ def test_upsert_merges_overlapping_runs(spark, work):
     assert not table.merge(ev(r2), 1)
     rows = sorted(table.read().collect(), key=lambda r: (r.uid is None, r.uid))
     assert [(r.uid, r.biz_tag, r.event, r.tag, r.num) for r in rows] == [(7, "im", "send", "vip", 2), (None, None, "x", None, 1)]
+
+
+def test_upsert_rewrites_only_touched_days(spark, work):
+    import datetime as dt
+
+    def ev(rows):
+        return spark.createDataFrame(rows, "timestamp timestamp, partition int, offset long, biz_tag string, uid int, event string, tag string, create_time long").withColumn(
+            "ts", F.timestamp_seconds(F.expr("create_time div 1000"))
+        )
+
+    day1, day2 = 1704067200000, 1704067200000 + 86_400_000
+    t = dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
+    table = RollupUpsertTable(spark, os.path.join(work, "days"))
+    table.merge(ev([(t, 0, 1, "a", 1, "x", None, day1), (t, 0, 2, "b", 2, "y", None, day2)]), 0)
+    table.merge(ev([(t, 0, 3, "c", 2, "z", None, day2 + 1000)]), 1)
+    assert table.manifest() == {"2024-01-01": 0, "2024-01-02": 1}
+    rows = {(r.uid, r.num, r.biz_tag) for r in table.read().collect()}
+    assert rows == {(1, 1, "a"), (2, 2, "b")}
