@@ -277,10 +277,15 @@ def start_topic_scan(topic: DataFrame, work: str, *, out: str, trigger: dict = D
 
 
 def start_quarantine(topic: DataFrame, kind: str, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER) -> Job:
-    """Append the undecodable records of a topic stream (``kind``: chat, event or login)."""
+    """Append the undecodable records of a topic stream.
+
+    ``kind`` names the decoding rules: ``chat``, ``event`` (the declared event table and
+    the rollup), ``event_ingest`` (numeric defaults) or ``login``.
+    """
     decoders = {
         "chat": quarantine.bad_chat,
         "event": quarantine.bad_events,
+        "event_ingest": quarantine.bad_ingest_events,
         "login": quarantine.bad_login_lines,
     }
     bad = decoders[kind](topic.select("topic", "partition", "offset", "timestamp", "value"))

@@ -82,3 +82,16 @@ def test_name_variants(spark):
     recs.write.parquet(os.path.join(d, "login_records.parquet"))
     out = {(r.source, r.spelling): r.spellings for r in jobs.login_name_variants(spark, d).collect()}
     assert out == {("user_login", "ann"): 2, ("user_login", "Ann "): 2, ("login_records", "ann"): 2, ("login_records", "ANN"): 2}
+
+
+def test_table_runs(spark, data_dir, work):
+    folder = _folder(data_dir)
+    runs.run_decode_chat(spark, jobs.table(folder, "chat_feed"), os.path.join(work, "chat"), os.path.join(work, "q1"))
+    assert spark.read.parquet(os.path.join(work, "chat")).count() == jobs.decode_chat(spark, folder).count()
+    runs.run_event_ingest(spark, jobs.table(folder, "event_feed"), os.path.join(work, "events"), os.path.join(work, "q2"))
+    written = spark.read.parquet(os.path.join(work, "events"))
+    want = jobs.event_ingest(spark, folder)
+    assert written.select(*want.columns).exceptAll(want).count() == 0 and written.count() == want.count()
+    bad = spark.read.parquet(os.path.join(work, "q2")).count()
+    records = spark.read.parquet(jobs.table(folder, "event_feed")).select("partition", "offset").distinct().count()
+    assert bad + written.count() == records
