@@ -46,6 +46,11 @@ def chat_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     return chat.chat_user_counts(spark, table(folder, "chat_feed"))
 
 
+@_utc
+def chat_room_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return chat.chat_room_counts(spark, table(folder, "chat_feed"))
+
+
 @_utc
 def chat_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return chat.chat_type_counts(spark, table(folder, "chat_feed"))

@@ -72,6 +72,31 @@ def count_by_type(
     )
 
 
+# Recipient ids from this value up are rooms; lower ids are users.
+FIRST_ROOM_ID = 900000000
+
+
+def count_by_room(msgs: DataFrame, *, size: str = WINDOW) -> DataFrame:
+    """Messages sent to each room per window, with the number of distinct senders.
+
+    The distinct count is exact: Spark aggregates (room, window, sender) first, map-side,
+    so a busy room is reduced before its rows meet in one task.
+    """
+    rooms = with_chat_time(msgs).filter(F.col("to_id") >= FIRST_ROOM_ID)
+    return window_aggregate(
+        rooms,
+        ["to_id"],
+        "event_time",
+        size,
+        [F.count(F.lit(1)).alias("msg_count"), F.count_distinct("user_id").alias("senders")],
+    ).withColumnRenamed("to_id", "room_id")
+
+
+def chat_room_counts(spark: SparkSession, chat_feed: str) -> DataFrame:
+    """Per-room 10 s message counts and distinct senders over a chat topic table."""
+    return count_by_room(decoded_chat(spark, chat_feed))
+
+
 def chat_user_counts(spark: SparkSession, chat_feed: str) -> DataFrame:
     """Per-user 10 s chat counts over a chat topic table; undecodable records are left out."""
     return count_by_user(decoded_chat(spark, chat_feed))
