@@ -34,7 +34,7 @@ def test_text_sinks(spark, work):
     banner_framed(df, "line", dashes=21, space=True, trailer="+" * 22, emit_time=F.lit("2024-01-01 00:00:00").cast("timestamp")).write.text(path)
     text = sorted(spark.read.text(path, wholetext=False).collect(), key=lambda r: r.value)
     values = [r.value for r in text]
-    assert values.count("-" * 21 + " 2024-01-01 00:00:00.0") == 2 and values.count("+" * 22) == 2
+    assert values.count("-" * 21 + " 2024年01月01日 00时00分00秒") == 2 and values.count("+" * 22) == 2
     assert {r.value for r in prefixed_lines(df, prefix="xxxxxxxxxxxx :> ").collect()} == {"xxxxxxxxxxxx :> a", "xxxxxxxxxxxx :> b"}
 
 
