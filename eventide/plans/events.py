@@ -81,6 +81,17 @@ def event_table(spark: SparkSession, event_feed: str, *, with_arrival: bool = Fa
     return ev.select(*cols)
 
 
+# The declared table's watermark written in SQL: 5 seconds behind the largest ``ts``.
+EVENT_TABLE_WATERMARK_SQL = "SELECT * FROM {source} WATERMARK ts DELAY OF INTERVAL 5 SECONDS"
+
+
+def watermark_by_sql(spark: SparkSession, source: str, name: str = TABLE_NAME) -> DataFrame:
+    """Declare the event table's watermark with SQL over a registered (streaming) view."""
+    df = spark.sql(EVENT_TABLE_WATERMARK_SQL.format(source=source))
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def register_event_table(df: DataFrame, name: str = TABLE_NAME, *, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Register the event table for SQL; a streaming table gets its watermark on ``ts``."""
     if df.isStreaming:

@@ -81,3 +81,27 @@ def test_jdbc_retry_after_failed_attempt(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         jdbc.write_batch_once(df, 6, target)
     assert jdbc.read_table(spark, target).count() == 2
+
+
+def test_watermark_declared_in_sql(spark, data_dir, work):
+    from eventide.operators.decode import decode_event
+
+    folder = os.path.join(data_dir, "sf0.001")
+    watched = os.path.join(work, "in")
+    spark.read.parquet(jobs.table(folder, "event_feed")).write.parquet(os.path.join(watched, "run=0"))
+    counts = []
+    for how in ("sql", "dataframe"):
+        stream = spark.readStream.schema(TOPIC).option("basePath", watched).parquet(watched)
+        ev = events.with_event_table_time(decode_event(stream, require_time=True, on_error="drop", keep=("partition", "offset", "timestamp")))
+        if how == "sql":
+            ev.createOrReplaceTempView("raw_msg_event")
+            table = events.watermark_by_sql(spark, "raw_msg_event", "msg_event_sql")
+        else:
+            table = ev.withWatermark("ts", "5 seconds")
+        agg = table.groupBy("uid", F.window("ts", "1 minute")).count()
+        name = f"wm_{how}"
+        q = agg.writeStream.format("memory").queryName(name).outputMode("append").option(
+            "checkpointLocation", os.path.join(work, how)).trigger(availableNow=True).start()
+        q.awaitTermination()
+        counts.append(spark.table(name).count())
+    assert counts[0] == counts[1] > 0
