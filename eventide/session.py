@@ -65,3 +65,30 @@ def use_utc(spark: SparkSession) -> None:
     """Event times are UTC: window bounds and report times are rendered in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+# Settings for large inputs.  AQE re-plans at run time (coalescing small shuffle
+# partitions, splitting skewed join partitions); UTC keeps windows and report times
+# independent of the machines' zones; RocksDB keeps large streaming state off the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def cluster_builder(builder, shuffle_partitions: int | None = None, checkpoint_dir: str | None = None):
+    """Apply ``CLUSTER_SETTINGS`` (plus shuffle partitions and the shared checkpoint
+    folder, when given) to a ``SparkSession.Builder``."""
+    for k, v in CLUSTER_SETTINGS.items():
+        builder = builder.config(k, v)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder

@@ -55,3 +55,19 @@ def test_topic_scans_read_only_needed_columns(spark, data_dir):
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         schemas = [line for line in plan.split("\n") if "ReadSchema" in line]
         assert schemas and all("key:" not in s and "timestampType" not in s for s in schemas), name
+
+
+def test_cluster_builder_applies_settings():
+    from eventide.session import CLUSTER_SETTINGS, cluster_builder
+
+    class Builder:
+        def __init__(self):
+            self.conf = {}
+
+        def config(self, k, v):
+            self.conf[k] = v
+            return self
+
+    b = cluster_builder(Builder(), shuffle_partitions=4000, checkpoint_dir="/shared/ck")
+    assert all(b.conf[k] == v for k, v in CLUSTER_SETTINGS.items())
+    assert b.conf["spark.sql.shuffle.partitions"] == "4000" and b.conf["spark.checkpoint.dir"] == "/shared/ck"
