@@ -9,11 +9,14 @@ Streaming queries.
 Layout:
   sources/    topic tables and streams, typed record tables, synthetic generators
   functions/  Column helpers: lenient JSON fields, number coercion, time formats, labels
-  operators/  decoding with an error policy, de-duplication, tumbling-window aggregates,
-              record-at-a-time watermark replay, caller-supplied window functions
-  plans/      the end-to-end jobs (chat counts, event rollup, login totals and counts)
-  sinks/      text reports, banner framing, JDBC batches, shard routing, idempotent upsert
-  streaming/  the Structured Streaming twins of the jobs
+  operators/  decoding with an error policy, tumbling-window aggregates, record-at-a-time
+              watermark replay, caller-supplied window functions
+  plans/      the jobs (chat counts, event ingest and rollup, login totals and counts,
+              quarantine, quality reports), their batch runs with outputs, and DuckDB
+              statements of the expected rows of some of them (plans/sql)
+  sinks/      text reports, banner framing, JDBC batches, shard routing, day-level upsert
+  streaming/  the Structured Streaming jobs and their on-time stage
+  jobs.py     one function per job over a folder of tables; ``python -m eventide`` runs them
 """
 
 from eventide.session import checkpoint_root, ensure_checkpoint_dir, new_work_dir
