@@ -91,6 +91,18 @@ def start_on_time(
     return stage, q
 
 
+def spread_stream(topic: DataFrame, decode_partitions: int | None) -> DataFrame:
+    """Hash-partition raw topic records by record id before decoding, when asked.
+
+    A source with few partitions (one exported file, a topic with few partitions) decodes
+    in few tasks; ``decode_partitions`` spreads each micro-batch over that many tasks.
+    ``None`` keeps the source's partitions (a topic with many partitions needs no shuffle).
+    """
+    if not decode_partitions:
+        return topic
+    return topic.repartition(int(decode_partitions), "partition", "offset")
+
+
 def _windowed(on_time: DataFrame, size: str, record_key: tuple[str, ...], event_time: str) -> DataFrame:
     # One row per record and window; the window carries the watermark, so state is evicted.
     with_w = on_time.withColumn("window", tumble(event_time, size))
@@ -107,8 +119,8 @@ def _flatten(agg: DataFrame, keys: list[str]) -> DataFrame:
 # Chat -----------------------------------------------------------------------------------
 
 
-def decoded_chat_stream(topic: DataFrame) -> DataFrame:
-    msgs = decode_chat(topic, on_error="drop", keep=ARRIVAL)
+def decoded_chat_stream(topic: DataFrame, decode_partitions: int | None = None) -> DataFrame:
+    msgs = decode_chat(spread_stream(topic, decode_partitions), on_error="drop", keep=ARRIVAL)
     return chat.with_chat_time(msgs)
 
 
@@ -143,13 +155,14 @@ def start_chat_reports(
     trigger: dict = DEFAULT_TRIGGER,
     user_table: str | None = None,
     type_table: str | None = None,
+    decode_partitions: int | None = None,
 ) -> Job:
     """The chat job: one decoded stream feeds the per-user and per-type reports.
 
     The user report is written framed by banners (17 dashes and the emit time); the type
     report as plain lines.  ``*_table`` also appends the report rows to Parquet folders.
     """
-    decoded = decoded_chat_stream(topic)
+    decoded = decoded_chat_stream(topic, decode_partitions)
     stage, q0 = start_on_time(
         decoded, work, event_time="event_time", size=chat.WINDOW, order=ARRIVAL, delay_s=0, trigger=trigger
     )
@@ -203,6 +216,7 @@ def start_event_rollup(
     target: JdbcTarget,
     trigger: dict = DATABASE_TRIGGER,
     shard_targets: list[JdbcTarget] | None = None,
+    decode_partitions: int | None = None,
 ) -> Job:
     """The rollup job: per user and one-minute window, inserted into the database table.
 
@@ -210,7 +224,7 @@ def start_event_rollup(
     batches of ``target.batch_size``; each micro-batch is committed once.  With
     ``shard_targets`` rows are routed to shard ``pmod(xxhash64(biz_tag), len)``.
     """
-    ev = decode_event(topic, defaults=False, require_time=True, on_error="drop", keep=ARRIVAL)
+    ev = decode_event(spread_stream(topic, decode_partitions), defaults=False, require_time=True, on_error="drop", keep=ARRIVAL)
     ev = events.with_event_table_time(ev)
     stage, q0 = start_on_time(ev, work, event_time="ts", size=events.WINDOW, order=ARRIVAL, delay_s=5, trigger=trigger)
     _settle(q0, trigger)
@@ -300,9 +314,19 @@ def start_quarantine(topic: DataFrame, kind: str, work: str, *, out: str, trigge
 # Login lines and records --------------------------------------------------------------
 
 
-def start_login_totals(topic: DataFrame, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER, table: str | None = None) -> Job:
+def start_login_totals(
+    topic: DataFrame,
+    work: str,
+    *,
+    out: str,
+    trigger: dict = DEFAULT_TRIGGER,
+    table: str | None = None,
+    decode_partitions: int | None = None,
+) -> Job:
     """Login totals per name and 10 s window, as prefixed report lines (3 s delay)."""
-    lines = login.with_login_time(decode_login_lines(topic, on_error="drop", keep=ARRIVAL))
+    lines = login.with_login_time(
+        decode_login_lines(spread_stream(topic, decode_partitions), on_error="drop", keep=ARRIVAL)
+    )
     stage, q0 = start_on_time(lines, work, event_time="event_time", size=login.WINDOW, order=ARRIVAL, delay_s=3, trigger=trigger)
     _settle(q0, trigger)
     on_time = stage.on_time_stream(topic.sparkSession, lines.schema, login.WATERMARK_DELAY)

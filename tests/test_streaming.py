@@ -122,3 +122,14 @@ def test_login_totals_stream_matches_replay(spark, data_dir, work):
     assert _normal(got.toPandas()) == _normal(replay.stream_login_totals(spark, feed).toPandas())
     late = job.stage.late_records(spark).select("partition", "offset", "name", "n", "event_time", "window_end", "watermark")
     assert _normal(late.toPandas()) == _normal(replay.stream_login_late_rows(spark, feed).toPandas())
+
+
+def test_spread_decoding_gives_the_same_stream_result(spark, data_dir, work):
+    feed = os.path.join(data_dir, "sf0.001", "login_feed.parquet")
+    watched = os.path.join(work, "in")
+    spark.read.parquet(feed).write.parquet(os.path.join(watched, "run=0"))
+    stream = spark.readStream.schema(TOPIC).option("basePath", watched).parquet(watched)
+    table = os.path.join(work, "table")
+    start_login_totals(stream, work, out=os.path.join(work, "text"), trigger=ONCE, table=table, decode_partitions=4).await_all()
+    got = spark.read.parquet(table).drop("batch")
+    assert _normal(got.toPandas()) == _normal(replay.stream_login_totals(spark, feed).toPandas())
