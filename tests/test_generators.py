@@ -37,3 +37,28 @@ def test_generated_job_laws(spark):
     assert sum(r.cnt for r in counts) == 250
     last = {r.name: r.cnt for r in counts if r.window_start == max(c.window_start for c in counts)}
     assert last == {"hw": 25, "hr": 25}
+
+
+def test_rate_sources_stream_decodable_rows(spark, work):
+    import os
+    import time
+
+    from eventide.sources.generators import rate_chat, rate_login_lines, rate_login_records
+
+    chat = decode_chat(rate_chat(spark, rows_per_second=20), on_error="fail", keep=("seq",))
+    lines = decode_login_lines(rate_login_lines(spark, rows_per_second=20), on_error="fail", keep=("seq",))
+    recs = rate_login_records(spark, rows_per_second=20)
+    queries = [
+        df.writeStream.format("memory").queryName(name).option("checkpointLocation", os.path.join(work, name)).start()
+        for name, df in (("rate_chat", chat), ("rate_lines", lines), ("rate_recs", recs))
+    ]
+    time.sleep(4)
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    got = spark.table("rate_chat")
+    assert got.count() > 0
+    assert got.filter((F.col("user_id") != 1) | (F.col("msg_type") != 2) | (F.col("send_time") != START + 1000 * F.col("seq"))).count() == 0
+    assert spark.table("rate_lines").filter((F.col("name") != "hw") | (F.col("epoch_s") != START // 1000 + F.col("seq"))).count() == 0
+    r = spark.table("rate_recs")
+    assert r.count() > 0 and r.filter(F.col("name") != F.when(F.col("seq") % 2 == 0, "hw").otherwise("hr")).count() == 0
