@@ -62,11 +62,12 @@ def default_slices(df: DataFrame) -> int:
     """Slices for a replay: at least the shuffle partitions, the cores and the input splits,
     so a slice stays about the size of one input split as the table grows."""
     spark = df.sparkSession
-    return max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        spark.sparkContext.defaultParallelism,
-        df.rdd.getNumPartitions(),
-    )
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        slices = max(slices, spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    except Exception:
+        pass
+    return slices
 
 
 def replay_watermark(

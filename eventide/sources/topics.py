@@ -18,8 +18,14 @@ from eventide.schemas import TOPIC
 
 
 def few_splits(df: DataFrame) -> bool:
-    """True when a scan yields fewer splits than the session has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """True when a scan yields fewer splits than the session has cores.
+
+    Sessions that expose no RDDs (Spark Connect) keep the source's splits.
+    """
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
