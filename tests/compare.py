@@ -20,7 +20,7 @@ def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _normal(df: pd.DataFrame) -> list[tuple]:
+def normal_rows(df: pd.DataFrame) -> list[tuple]:
     out = df.copy()
     for c in out.columns:
         s = out[c]
@@ -54,7 +54,7 @@ def assert_same_rows(spark_df, sql: str, folder: str) -> None:
     got = spark_rows(spark_df)
     want = duckdb_rows(sql, folder)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = _normal(got), _normal(want)
+    g, w = normal_rows(got), normal_rows(want)
     if g != w:
         gs, ws = set(g), set(w)
         raise AssertionError(

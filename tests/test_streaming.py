@@ -10,7 +10,7 @@ from eventide.plans import replay
 from eventide.schemas import LOGIN_RECORD, TOPIC
 from eventide.sources.tables import read_login_records_stream
 from eventide.streaming.jobs import start_chat_reports, start_login_counts, start_login_totals
-from tests.compare import _normal
+from tests.compare import normal_rows
 from tests.conftest import T0, topic_rows
 
 ONCE = {"availableNow": True}
@@ -55,14 +55,14 @@ def test_chat_fan_out_matches_replay(spark, data_dir, work):
     )
     job.await_all()
     got_users = spark.read.parquet(users_t).drop("batch")
-    assert _normal(got_users.toPandas()) == _normal(replay.stream_chat_user_counts(spark, chat_feed).toPandas())
+    assert normal_rows(got_users.toPandas()) == normal_rows(replay.stream_chat_user_counts(spark, chat_feed).toPandas())
     got_types = spark.read.parquet(types_t).drop("batch")
-    assert _normal(got_types.toPandas()) == _normal(replay.stream_chat_type_counts(spark, chat_feed).toPandas())
+    assert normal_rows(got_types.toPandas()) == normal_rows(replay.stream_chat_type_counts(spark, chat_feed).toPandas())
     banners = spark.read.text(os.path.join(work, "u")).filter(F.col("value").startswith("-" * 17)).count()
     assert banners == got_users.count()
     cols = ["partition", "offset", "user_id", "msg_type", "event_time", "window_end", "watermark"]
     late = job.stage.late_records(spark).select(*cols)
-    assert _normal(late.toPandas()) == _normal(replay.stream_chat_late_rows(spark, chat_feed).toPandas())
+    assert normal_rows(late.toPandas()) == normal_rows(replay.stream_chat_late_rows(spark, chat_feed).toPandas())
 
 
 def test_login_counts_stream_matches_replay(spark, data_dir, work):
@@ -76,7 +76,7 @@ def test_login_counts_stream_matches_replay(spark, data_dir, work):
         stream = spark.readStream.schema(LOGIN_RECORD).option("basePath", watched).parquet(watched)
         start_login_counts(stream, work, out=os.path.join(work, "text"), trigger=ONCE, table=table).await_all()
     got = spark.read.parquet(table).drop("batch")
-    assert _normal(got.toPandas()) == _normal(replay.stream_login_counts(spark, path).toPandas())
+    assert normal_rows(got.toPandas()) == normal_rows(replay.stream_login_counts(spark, path).toPandas())
     assert read_login_records_stream is not None
 
 
@@ -119,9 +119,9 @@ def test_login_totals_stream_matches_replay(spark, data_dir, work):
     job = start_login_totals(stream, work, out=os.path.join(work, "text"), trigger=ONCE, table=table)
     job.await_all()
     got = spark.read.parquet(table).drop("batch")
-    assert _normal(got.toPandas()) == _normal(replay.stream_login_totals(spark, feed).toPandas())
+    assert normal_rows(got.toPandas()) == normal_rows(replay.stream_login_totals(spark, feed).toPandas())
     late = job.stage.late_records(spark).select("partition", "offset", "name", "n", "event_time", "window_end", "watermark")
-    assert _normal(late.toPandas()) == _normal(replay.stream_login_late_rows(spark, feed).toPandas())
+    assert normal_rows(late.toPandas()) == normal_rows(replay.stream_login_late_rows(spark, feed).toPandas())
 
 
 def test_spread_decoding_gives_the_same_stream_result(spark, data_dir, work):
@@ -132,4 +132,4 @@ def test_spread_decoding_gives_the_same_stream_result(spark, data_dir, work):
     table = os.path.join(work, "table")
     start_login_totals(stream, work, out=os.path.join(work, "text"), trigger=ONCE, table=table, decode_partitions=4).await_all()
     got = spark.read.parquet(table).drop("batch")
-    assert _normal(got.toPandas()) == _normal(replay.stream_login_totals(spark, feed).toPandas())
+    assert normal_rows(got.toPandas()) == normal_rows(replay.stream_login_totals(spark, feed).toPandas())
