@@ -28,15 +28,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.decode import decode_chat, decode_event, decode_login_lines
 from eventide.functions.labels import message_type_label
 from eventide.functions.render import chat_type_line, chat_user_line, login_line
+from eventide.operators.decode import decode_chat, decode_event, decode_login_lines
 from eventide.operators.windows import first_by, tumble
 from eventide.plans import chat, events, login, quarantine
 from eventide.schemas import ARRIVAL, RECORD_ORDER, ROLLUP_COLUMNS
 from eventide.sinks.jdbc import JdbcTarget, write_batch_once
 from eventide.sinks.shards import write_shards_to_tables
-from eventide.sinks.text import LOGIN_PREFIX, RECORD_BANNER_DASHES, RECORD_TRAILER_PLUSES, USER_BANNER_DASHES, banner_framed, prefixed_lines
+from eventide.sinks.text import (
+    LOGIN_PREFIX,
+    RECORD_BANNER_DASHES,
+    RECORD_TRAILER_PLUSES,
+    USER_BANNER_DASHES,
+    banner_framed,
+    prefixed_lines,
+)
 from eventide.sources.topics import topic_text
 from eventide.streaming.ontime import OnTimeStage
 
