@@ -70,3 +70,17 @@ def test_f5_late_rows(spark):
     kept = marked.filter("not late").groupBy("window_end").sum("n")
     closed = {int(r["window_end"].timestamp()): r["sum(n)"] for r in kept.filter(kept.window_end <= final_wm).collect()}
     assert closed == {10: 11, 20: 84}
+
+
+def test_replays_of_empty_topics_return_no_rows(spark, work):
+    import os
+
+    from eventide.plans import replay
+    from eventide.schemas import TOPIC
+
+    path = os.path.join(work, "empty_feed.parquet")
+    spark.createDataFrame([], TOPIC).write.parquet(path)
+    assert replay.stream_chat_user_counts(spark, path).count() == 0
+    assert replay.stream_chat_late_rows(spark, path).count() == 0
+    assert replay.stream_event_minute_rollup(spark, path).count() == 0
+    assert replay.stream_login_totals(spark, path).count() == 0
