@@ -33,9 +33,9 @@ def topic_health(spark: SparkSession, chat_feed: str, event_feed: str, login_fee
     """Per (topic, hour): rows, records, copies, repeated_payloads, undecodable, late."""
     parts = []
     specs = [
-        (chat_feed, "chat_msg", quarantine.bad_chat, replay._chat_replay),
-        (event_feed, "msg_event", quarantine.bad_events, replay._event_replay),
-        (login_feed, "user_login", quarantine.bad_login_lines, replay._login_replay),
+        (chat_feed, "chat_msg", quarantine.bad_chat, replay.chat_replay),
+        (event_feed, "msg_event", quarantine.bad_events, replay.event_replay),
+        (login_feed, "user_login", quarantine.bad_login_lines, replay.login_replay),
     ]
     for path, topic, bad_fn, replay_fn in specs:
         raw = read_topic(spark, path, ("topic", "partition", "offset", "timestamp", "key", "value"))
