@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.llm.batches import fold
 from eventide.llm.fingerprints import fingerprint_edits
 from eventide.llm.languages import identify_languages, train_languages
+from eventide.llm.near_duplicates import find_near_duplicates
 from eventide.llm.packing import pack_documents
 from eventide.llm.pages import extract_pages
 from eventide.llm.quality import score_quality, train_quality
@@ -60,3 +61,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every page."""
     return extract_pages(spark.read.parquet(f"{folder}/pages.parquet")).drop("html")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the class of its near-duplicates."""
+    return find_near_duplicates(documents(spark, folder))
