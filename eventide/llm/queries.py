@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import fold
+from eventide.llm.decontamination import find_leaks
 from eventide.llm.fingerprints import fingerprint_edits
 from eventide.llm.languages import identify_languages, train_languages
 from eventide.llm.near_duplicates import find_near_duplicates
@@ -66,3 +67,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the class of its near-duplicates."""
     return find_near_duplicates(documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every benchmark item that a document holds."""
+    return find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
