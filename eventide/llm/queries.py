@@ -19,6 +19,7 @@ from eventide.llm.languages import identify_languages, train_languages
 from eventide.llm.near_duplicates import find_near_duplicates
 from eventide.llm.packing import pack_documents
 from eventide.llm.pages import extract_pages
+from eventide.llm.personal_data import KINDS, count_kind, find_personal_data, spans_text
 from eventide.llm.quality import score_quality, train_quality
 
 
@@ -72,3 +73,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find every benchmark item that a document holds."""
     return find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document; count the fixed kinds and list all spans."""
+    found = find_personal_data(documents(spark, folder))
+    counts = [count_kind("base", kind).alias(f"n_{kind}") for kind in KINDS]
+    digest = F.sha2(spans_text("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, spans_text("spans").alias("spans"))
