@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.llm.batches import fold
 from eventide.llm.decontamination import find_leaks
 from eventide.llm.fingerprints import fingerprint_edits
+from eventide.llm.language_model import score_texts, train_language_model
 from eventide.llm.languages import identify_languages, train_languages
 from eventide.llm.near_duplicates import find_near_duplicates
 from eventide.llm.packing import pack_documents
@@ -81,3 +82,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count_kind("base", kind).alias(f"n_{kind}") for kind in KINDS]
     digest = F.sha2(spans_text("base"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, spans_text("spans").alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model that has not seen a tenth of them."""
+    docs = documents(spark, folder).select("doc_id", "text", (fold("doc_id", 10) == 0).alias("held_out"))
+    return score_texts(docs, train_language_model(docs.where("not held_out")))
