@@ -22,17 +22,20 @@ from pyspark.sql import functions as F
 
 from eventide.llm.batches import pieces, saved
 
-CLASSES = 64
+CLASSES = 32
 ENDINGS = 1024
-#: Rows of weights: one for the bias, one for each ending at three distances, one for each pair of classes.
-FEATURES = 1 + 3 * ENDINGS + CLASSES**2
+#: Rows of weights: one for each ending of the last word and of the one before it (a skip feature),
+#: one for each pair of classes, and the bias.
+FEATURES = 2 * ENDINGS + CLASSES**2 + 1
 #: Words of at least one in so many tokens are broadcast, so there are at most as many of them.
 FREQUENT = 1_000_000
 #: Added to each count.
 SMOOTHING = 0.1
 #: Each round trains on its own part of the documents, so that all are seen once.
 ROUNDS = 3
-STEP = 16_384
+STEP = 8192
+#: Bytes of text that are tokenized together.
+PIECE = 4_000_000
 
 #: The token after the last word of each text; no word is empty.
 END = ""
@@ -58,8 +61,13 @@ def word_class(word: str) -> int:
     return zlib.crc32(word[-2:].encode()) % (CLASSES - 1) + 1 if word else 0
 
 
-def _ending(word: str) -> int:
-    return zlib.crc32(word[-3:].encode()) % (ENDINGS - 2) + 2 if word else 0
+class Endings(dict):
+    """Class times ``ENDINGS`` plus ending (a hash) of words, by their last three characters."""
+
+    def __missing__(self, last: str) -> int:
+        ending = zlib.crc32(last.encode()) % (ENDINGS - 2) + 2 if last else 0
+        self[last] = word_class(last) * ENDINGS + ending
+        return self[last]
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -77,37 +85,39 @@ def tokenize(texts: pa.Array) -> Tokens:
     word[is_word] = coded.indices.to_numpy(zero_copy_only=False) + 1
     owner = np.repeat(np.arange(len(texts)), counts)
     rank = np.arange(len(word)) - np.repeat(ends + 1 - counts, counts)
-    classes = np.fromiter(map(word_class, words), np.int64, len(words))[word]
-    endings = np.fromiter(map(_ending, words), np.int64, len(words))[word]
-    features = np.zeros((5, len(word)), np.int64)
-    for back in (1, 2, 3):
-        before = np.where(rank >= back, np.roll(endings, back), 1)
-        features[back] = 1 + (back - 1) * ENDINGS + before
+    known = Endings()
+    codes = np.fromiter((known[w[-3:]] for w in words), np.int32, len(words))[word]
+    classes, endings = np.divmod(codes, ENDINGS)
+    last, skipped = (np.where(rank >= back, np.roll(endings, back), 1) for back in (1, 2))
     one, two = (np.where(rank >= back, np.roll(classes, back), 0) for back in (1, 2))
-    features[4] = 1 + 3 * ENDINGS + one * CLASSES + two
+    features = np.stack([last, ENDINGS + skipped, 2 * ENDINGS + one * CLASSES + two])
     return Tokens(words, word, owner, classes, features)
 
 
 def class_log_probs(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log-probabilities of all classes, a row for each token."""
+    """Natural log-probabilities of all classes (rows) for each token (columns)."""
     scores = weights[features[0]]
     for row in features[1:]:
         scores += weights[row]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores = np.ascontiguousarray((scores + weights[-1]).T)
+    scores -= scores.max(axis=0)
+    return scores - np.log(np.exp(scores).sum(axis=0))
 
 
-def descend(weights: np.ndarray, seen: np.ndarray, tokens: Tokens, rate: float = 0.5) -> None:
+def descend(weights: np.ndarray, seen: np.ndarray, tokens: Tokens, rate: float = 0.7) -> None:
     """Gradient steps over some tokens, in place; ``seen`` counts how often each feature occurred."""
     for start in range(0, len(tokens.word), STEP):
         features, classes = tokens.features[:, start : start + STEP], tokens.classes[start : start + STEP]
         slope = np.exp(class_log_probs(weights, features))
-        slope[np.arange(len(classes)), classes] -= 1
+        slope[classes, np.arange(len(classes))] -= 1
         for row in features:
-            order = np.argsort(row, kind="stable")
-            found, first, n = np.unique(row[order], return_index=True, return_counts=True)
-            weights[found] -= rate * np.add.reduceat(slope[order], first, axis=0) / (n + 10)[:, None]
-            seen[found] += n
+            order = np.argsort(row.astype(np.int16), kind="stable")
+            row = row[order]
+            first = np.flatnonzero(np.diff(row, prepend=-1))
+            n = np.diff(first, append=len(row))
+            step = (rate / (n + 10)).astype(np.float32)
+            weights[row[first]] -= (np.add.reduceat(slope.take(order, axis=1), first, axis=1) * step).T
+            seen[row[first]] += n
 
 
 @dataclass
@@ -148,7 +158,7 @@ def train_language_model(docs: DataFrame, key: str = "doc_id", rounds: int = ROU
         totals[number] = n + SMOOTHING * distinct
     frequent = counts.where(F.col("n") >= max(tokens / FREQUENT, 1)).select("word", "n").toArrow()
     weights = np.zeros((FEATURES, CLASSES), np.float32)
-    weights[0] = np.log(totals / totals.sum())
+    weights[-1] = np.log(totals / totals.sum())
     for part in range(rounds):
         chosen = docs.where(F.pmod(F.xxhash64(key, F.lit("round")), F.lit(rounds)) == part)
         weights = _train_round(chosen, weights)
@@ -162,7 +172,7 @@ def _train_round(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = shared.value.copy(), np.zeros(FEATURES, np.int64)
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             descend(own, seen, tokenize(piece.column("text")))
         found = np.flatnonzero(seen)
         rows = pa.FixedSizeListArray.from_arrays(pa.array(own[found].ravel()), CLASSES)
@@ -201,13 +211,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, weights, class_totals = shared.value
         number = TaskContext.get().partitionId() << 33
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             tokens, rows = tokenize(piece.column("text")), piece.num_rows
             terms = np.empty(len(tokens.word))
             for start in range(0, len(terms), STEP):
                 part = slice(start, start + STEP)
                 logs = class_log_probs(weights, tokens.features[:, part])
-                terms[part] = logs[np.arange(len(logs)), tokens.classes[part]]
+                terms[part] = logs[tokens.classes[part], np.arange(logs.shape[1])]
             terms = terms / np.log(10) - class_totals[tokens.classes]
             counts = np.fromiter((frequent.get(w, 0) for w in tokens.words), np.int64, len(tokens.words))[tokens.word]
             common = counts > 0
