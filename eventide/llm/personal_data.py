@@ -197,3 +197,16 @@ def redact(text: str | Column, spans: str | Column) -> Column:
     return F.aggregate(
         spans, start, replace, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
     )
+
+
+def redact_documents(docs: DataFrame, settings: Bootstrap | None = None, key: str = "doc_id") -> DataFrame:
+    """Redact ``text`` and count ``n_chars`` anew where a document holds personal data; keep all else."""
+    spans = find_personal_data(docs, settings, key).where(F.size("spans") > 0).dropDuplicates([key, "same"])
+    spans = hinted(spans.select(F.col(key).alias("_key"), F.col("same").alias("_same"), F.col("spans").alias("_spans")))
+    same = F.xxhash64(F.coalesce("text", F.lit("")))
+    joined = docs.join(spans, docs[key].eqNullSafe(spans["_key"]) & (same == spans["_same"]), "left")
+    clean = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact("text", "_spans")))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        clean = clean.withColumn("n_chars", length)
+    return clean.select(docs.columns)

@@ -22,6 +22,7 @@ from eventide.llm.packing import pack_documents
 from eventide.llm.pages import extract_pages
 from eventide.llm.personal_data import KINDS, count_kind, find_personal_data, spans_text
 from eventide.llm.quality import score_quality, train_quality
+from eventide.llm.repeats import remove_repeats
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +89,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a language model that has not seen a tenth of them."""
     docs = documents(spark, folder).select("doc_id", "text", (fold("doc_id", 10) == 0).alias("held_out"))
     return score_texts(docs, train_language_model(docs.where("not held_out")))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove 100-byte strings that occur earlier, and sum up what is left of each document."""
+    return remove_repeats(documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
