@@ -126,7 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         totals = np.stack(
             [np.bincount(owners, logs[ids], minlength=len(texts)) for logs in model.log_probs]
         )
-        totals += model.priors[:, None]
+        totals = totals + model.priors[:, None]
         best = totals.argmax(axis=0)
         score = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         known = letters > 0
