@@ -108,7 +108,7 @@ def repeated_suffixes(slices: list[bytes]) -> np.ndarray:
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs sorted by anchor, hash and place, pass on those that repeat and those that may in part.
 
-    A run like the one before it is repeated as a whole (``anchor`` is NULL).  The first run of each
+    A run that is settled, or like the one before it, is repeated as a whole (``anchor`` is NULL).  The first run of each
     hash is passed on with its anchor if others share the anchor.
     """
     last: tuple | None = None
@@ -123,9 +123,10 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         runs = np.bincount(group, new_run)
         if lone is not None and runs[0]:
             yield lone
+        whole = ~new_run | batch.column("settled").to_numpy(zero_copy_only=False)
         shared = ~new_anchor | (runs[group] > 1)
-        passed = batch.set_column(0, "anchor", pa.array(keys[0], mask=~new_run))
-        yield passed.filter(pa.array(~new_run | shared))
+        passed = batch.set_column(0, "anchor", pa.array(keys[0], mask=whole))
+        yield passed.filter(pa.array(whole | shared))
         if group[-1]:
             lone = batch.slice(int(np.flatnonzero(new_anchor)[-1]), 1) if runs[-1] == 1 else None
         elif runs[0]:
@@ -189,13 +190,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             ends = np.cumsum([len(t) for t in texts])
             anchor, full, starts, counts = anchor_runs(np.frombuffer(b"".join(texts), np.uint8), ends)
             owner = np.searchsorted(ends, starts, side="right")
-            starts = starts - np.append(0, ends)[owner]
-            columns = [anchor.view(np.int64), full.view(np.int64), piece.column("doc").to_numpy()[owner], starts, counts]
+            starts, doc = starts - np.append(0, ends)[owner], piece.column("doc").to_numpy()[owner]
+            # Of equal runs, only the earliest has to be compared with those of other tasks, so a very
+            # common passage doesn't gather in one of them.  The others are dealt out by their place.
+            order = np.lexsort([starts, doc, full])
+            settled = np.zeros(len(order), bool)
+            settled[order[1:]] = (full[order[1:]] == full[order[:-1]]) & (counts[order[1:]] == counts[order[:-1]])
+            places = _mix(_mix(doc.view(np.uint64)) + starts.astype(np.uint64))
+            anchor = np.where(settled, places, anchor)
+            columns = [anchor.view(np.int64), full.view(np.int64), doc, starts, counts, settled]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in columns], names=["anchor", "full", "doc", "start", "n"]
+                [pa.array(c) for c in columns], names=["anchor", "full", "doc", "start", "n", "settled"]
             )
 
-    schema = "anchor long, full long, doc long, start long, n long"
+    schema = "anchor long, full long, doc long, start long, n long, settled boolean"
     compared = (
         rows.mapInArrow(runs, schema)
         .repartition("anchor")
