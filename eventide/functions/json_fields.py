@@ -15,8 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 # A comma, then only white space, then the closing brace at the end of the text.
 _TRAILING_COMMA = r",\s*\}\s*$"
 # JSON white space, trimmed before checking that the text is one object.
@@ -35,26 +33,23 @@ def looks_like_object(text: Column) -> Column:
 
 
 def json_object_fields(text: Column, fields: Iterable[str]) -> Column:
-    """Parse ``text`` as a JSON object into ``struct<field: string, ..., _corrupt_record>``.
+    """Parse ``text`` as JSON objects into ``array<struct<field: string, ...>>``.
 
-    Returns NULL for NULL text.  ``_corrupt_record`` holds the text when it does not parse
-    as one JSON object (junk, truncated text, arrays, scalars, ``null``).
+    The text is read as what stands between the brackets of a JSON array, so text after an
+    object is noticed: it makes more than one element, or none.  Returns NULL for NULL text
+    and for text that is not JSON.
     """
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    return F.from_json(
-        strip_trailing_comma(text),
-        schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), strip_trailing_comma(text), F.lit("]")), schema, options)
 
 
 def parsed_ok(text: Column, parsed: Column) -> Column:
     """True when ``text`` is a single JSON object that parsed without error."""
-    return (
-        text.isNotNull()
-        & parsed.isNotNull()
-        & parsed.getField(CORRUPT).isNull()
-        & looks_like_object(text)
-    )
+    return text.isNotNull() & parsed.isNotNull() & (F.size(parsed) == 1) & looks_like_object(text)
+
+
+def is_json_boolean(text: Column, field: str) -> Column:
+    """True when the field is the JSON value ``true`` or ``false``, not a string of that text."""
+    value = F.try_variant_get(F.try_parse_json(strip_trailing_comma(text)), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "BOOLEAN", F.lit(False))

@@ -10,23 +10,32 @@ from pyspark.sql import functions as F
 INTEGRAL_PATTERN = r"^[+-]?[0-9]+\z"
 
 
-def lenient_integral(v: Column, type_name: str, missing: Column | int | None) -> tuple[Column, Column]:
+# A plain decimal number; its fraction is cut, however long it is.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+\.[0-9]*\z"
+
+
+def lenient_integral(
+    v: Column, type_name: str, missing: Column | int | None, is_boolean: Column
+) -> tuple[Column, Column]:
     """Coerce a JSON field read as text to ``type_name`` ('int' or 'bigint').
 
     ``missing`` is the value for a missing field or JSON null (0, or None for NULL).
     ``""`` and ``false`` give 0, ``true`` 1; numbers and numeric strings truncate toward
-    zero.  Returns ``(value, ok)``: ``ok`` is false for non-numeric or out-of-range text.
+    zero.  ``is_boolean`` tells the JSON values ``true`` and ``false`` from strings of that
+    text, which are not numbers; it is evaluated for such text only.  Returns ``(value, ok)``:
+    ``ok`` is false for non-numeric or out-of-range text.
     """
     default = missing if isinstance(missing, Column) else F.lit(missing).cast(type_name)
-    # Integral text casts directly; only other text (1.9, 1e3, ...) is parsed as a decimal.
-    as_number = F.coalesce(v.try_cast(type_name), v.try_cast("decimal(38,18)").try_cast(type_name))
+    # Integral text casts directly; only other text (1e3, ...) is parsed as a decimal.
+    whole = F.when(v.rlike(DECIMAL_PATTERN), F.substring_index(v, ".", 1)).otherwise(v)
+    as_number = F.coalesce(whole.try_cast(type_name), v.try_cast("decimal(38,18)").try_cast(type_name))
     value = (
         F.when(v.isNull(), default)
         .when((v == F.lit("")) | (v == F.lit("false")), F.lit(0).cast(type_name))
         .when(v == F.lit("true"), F.lit(1).cast(type_name))
         .otherwise(as_number)
     )
-    ok = v.isNull() | v.isin("", "false", "true") | as_number.isNotNull()
+    ok = F.when(v.isin("false", "true"), is_boolean).otherwise(v.isNull() | (v == "") | as_number.isNotNull())
     return value, ok
 
 
@@ -34,14 +43,3 @@ def strict_integral(v: Column, type_name: str) -> tuple[Column, Column]:
     """Parse text that must be ``[+-]digits`` and fit ``type_name``; returns ``(value, ok)``."""
     value = F.when(v.rlike(INTEGRAL_PATTERN), v.try_cast(type_name))
     return value, value.isNotNull()
-
-
-# Largest epoch values whose microseconds fit a Spark timestamp (a signed 64-bit count).
-MAX_EPOCH_MS = (2**63 - 1) // 1000
-MAX_EPOCH_S = (2**63 - 1) // 1_000_000
-
-
-def fits_timestamp(v: Column, unit: str) -> Column:
-    """True when epoch ``v`` (``"ms"`` or ``"s"``) can be held by a timestamp; NULL passes."""
-    bound = MAX_EPOCH_MS if unit == "ms" else MAX_EPOCH_S
-    return v.isNull() | v.between(-bound, bound)

@@ -15,19 +15,29 @@ REPORT_TIME_PATTERN = "yyyy年MM月dd日 HH时mm分ss秒"
 RECORD_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
+# Largest epoch seconds whose microseconds fit a timestamp (a signed 64-bit count).
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
+
+
+def _in_range(epoch: Column, most: int, time: Column) -> Column:
+    """The time, or an error that names the value where a timestamp cannot hold it."""
+    error = F.raise_error(F.concat(F.lit("event time beyond the range of timestamps: "), epoch.cast("string")))
+    return F.when(epoch.isNull() | epoch.between(-most, most), time).otherwise(error)
+
+
 def event_time_millis(ms: Column) -> Column:
     """Epoch milliseconds to a timestamp (millisecond precision kept)."""
-    return F.timestamp_millis(ms)
+    return _in_range(ms, MAX_EPOCH_SECONDS * 1000, F.timestamp_millis(ms))
 
 
 def event_time_seconds(seconds: Column) -> Column:
     """Epoch seconds to a timestamp."""
-    return F.timestamp_seconds(seconds)
+    return _in_range(seconds, MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
 
 
 def truncated_event_time(ms: Column) -> Column:
     """Epoch milliseconds cut to a whole second: ``ms div 1000`` seconds (integer division)."""
-    return F.timestamp_seconds(F.call_function("div", ms, F.lit(1000)))
+    return event_time_seconds(F.call_function("div", ms, F.lit(1000)))
 
 
 def row_time(window_end: Column) -> Column:

@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.json_fields import json_object_fields, parsed_ok
-from eventide.functions.numbers import fits_timestamp, lenient_integral, strict_integral
+from eventide.functions.json_fields import is_json_boolean, json_object_fields, parsed_ok
+from eventide.functions.numbers import lenient_integral, strict_integral
 from eventide.schemas import CHAT_FIELDS, EVENT_FIELDS
 
 ON_ERROR = ("fail", "drop", "keep")
@@ -77,17 +77,15 @@ def decode_chat(
     Missing, null, ``""`` or ``false`` numbers give 0 and ``true`` 1; numbers and numeric
     strings truncate toward zero.  A NULL payload, a payload that is not one JSON object,
     or a non-numeric or out-of-range field (int; bigint for ``sendTime``) is undecodable.
-    ``msg_count`` is the constant 1.  Columns in ``keep`` are passed through first.  A
-    ``sendTime`` beyond what a timestamp can hold (about 292,000 years) is undecodable too.
+    ``msg_count`` is the constant 1.  Columns in ``keep`` are passed through first.
     """
     src = _payload_text(df, value_col)
     src = src.withColumn("_j", json_object_fields(F.col("_text"), CHAT_FIELDS.keys()))
     cols, oks = [], [parsed_ok(F.col("_text"), F.col("_j"))]
     for field, name in CHAT_FIELDS.items():
         type_name = "bigint" if name == "send_time" else "int"
-        value, ok = lenient_integral(F.col("_j").getField(field), type_name, 0)
-        if name == "send_time":
-            ok = ok & fits_timestamp(value, "ms")
+        boolean = is_json_boolean(F.col("_text"), field)
+        value, ok = lenient_integral(F.get("_j", 0).getField(field), type_name, 0, boolean)
         cols.append(value.alias(name))
         oks.append(ok)
     ok_all = oks[0]
@@ -116,11 +114,11 @@ def decode_event(
     """
     src = _payload_text(df, value_col)
     src = src.withColumn("_j", json_object_fields(F.col("_text"), EVENT_FIELDS))
-    j = F.col("_j")
+    text, j = F.col("_text"), F.get("_j", 0)
     miss = 0 if defaults else None
-    uid, uid_ok = lenient_integral(j.getField("uid"), "int", miss)
-    ctime, ctime_ok = lenient_integral(j.getField("create_time"), "bigint", miss)
-    ok_all = parsed_ok(F.col("_text"), j) & uid_ok & ctime_ok & fits_timestamp(ctime, "ms")
+    uid, uid_ok = lenient_integral(j.getField("uid"), "int", miss, is_json_boolean(text, "uid"))
+    ctime, ctime_ok = lenient_integral(j.getField("create_time"), "bigint", miss, is_json_boolean(text, "create_time"))
+    ok_all = parsed_ok(text, F.col("_j")) & uid_ok & ctime_ok
     if require_time:
         ok_all = ok_all & ctime.isNotNull()
     if on_error == "quarantine":
@@ -153,7 +151,7 @@ def decode_login_lines(
     parts = F.col("_parts")
     epoch_s, s_ok = strict_integral(F.get(parts, 1), "bigint")
     n, n_ok = strict_integral(F.get(parts, 2), "int")
-    ok_all = text.isNotNull() & (F.size(parts) >= 3) & s_ok & n_ok & fits_timestamp(epoch_s, "s")
+    ok_all = text.isNotNull() & (F.size(parts) >= 3) & s_ok & n_ok
     if on_error == "quarantine":
         return undecodable_rows(src, keep, ok_all)
     fields = [F.get(parts, 0).alias("name"), epoch_s.alias("epoch_s"), n.alias("n")]

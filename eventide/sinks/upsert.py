@@ -9,11 +9,13 @@ Layout under the table folder (all data written by Spark's executors):
   brought, by window day;
 * ``versions/v=<batch_id>/window_day=<day>/``: the table rows of the days that run
   touched, rewritten whole for those days only;
-* ``_log/<n>_<batch_id>``: commit markers; each holds the manifest (for every day, the
-  version that holds it), and the highest ``n`` is the published table.
+* ``_log/<n>``: commit markers; each holds the manifest (for every day, the version that
+  holds it) and the batch ids so far, and the highest ``n`` is the published table.
 
 A run stages its records and writes the new rows of its days, then publishes with one
-small marker file, so readers see either the old or the new table.  A batch id already in
+small marker file, so readers see either the old or the new table.  The marker is written
+aside and renamed, so it is never seen half written, and only one of two writers that
+publish under one number succeeds.  A batch id already in
 the log changes nothing.  A run reads and rewrites only the days it touched: their staged
 records (day partitions prune the scan) and their previous rows.
 """
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,8 @@ from eventide.schemas import ARRIVAL
 KEYS = ("uid", "window_start")
 COLUMNS = ("uid", "window_start", "biz_tag", "event", "tag", "create_time", "num")
 SCHEMA = "uid int, window_start timestamp, biz_tag string, event string, tag string, create_time bigint, num bigint"
-_MARK = re.compile(r"^(\d{10})_(-?\d+)$")
+_MARK = re.compile(r"^\d{10}$")
+_EMPTY = {"days": {}, "batches": []}
 
 
 class RollupUpsertTable:
@@ -47,42 +51,45 @@ class RollupUpsertTable:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _marks(self) -> list[tuple[int, int, str]]:
+    def _marks(self) -> list[str]:
         fs, p = self._fs(f"{self.path}/_log")
         if not fs.exists(p):
             return []
-        out = []
-        for status in fs.listStatus(p):
-            m = _MARK.match(status.getPath().getName())
-            if m:
-                out.append((int(m.group(1)), int(m.group(2)), status.getPath().toString()))
-        return sorted(out)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if _MARK.match(s.getPath().getName()))
 
-    def committed_batches(self) -> list[int]:
-        return [b for _, b, _ in self._marks()]
-
-    def manifest(self) -> dict[str, int]:
-        """Day -> batch id of the version holding that day's rows (published table)."""
+    def _published(self) -> tuple[int, dict]:
+        """The number of the next marker, and what the last one holds."""
         marks = self._marks()
         if not marks:
-            return {}
-        fs, p = self._fs(marks[-1][2])
+            return 0, _EMPTY
+        fs, p = self._fs(f"{self.path}/_log/{marks[-1]}")
         stream = fs.open(p)
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return {d: int(b) for d, b in json.loads(text)["days"].items()}
+        return int(marks[-1]) + 1, json.loads(text)
+
+    def committed_batches(self) -> list[int]:
+        return self._published()[1]["batches"]
 
-    def _publish(self, batch_id: int, days: dict[str, int]) -> None:
-        n = len(self._marks())
-        fs, p = self._fs(f"{self.path}/_log/{n:010d}_{batch_id}")
-        out = fs.create(p, False)
-        out.write(bytearray(json.dumps({"days": days}, sort_keys=True) + "\n", "utf-8"))
+    def manifest(self) -> dict[str, int]:
+        """Day -> batch id of the version holding that day's rows (published table)."""
+        return self._published()[1]["days"]
+
+    def _publish(self, number: int, content: dict) -> None:
+        """Write a marker aside and rename it; raise an error if its number is taken."""
+        jvm = self.spark.sparkContext._jvm
+        fs, aside = self._fs(f"{self.path}/_log/.{number:010d}-{uuid.uuid4().hex}")
+        out = fs.create(aside, False)
+        out.write(bytearray(json.dumps(content, sort_keys=True) + "\n", "utf-8"))
         out.close()
+        _, final = self._fs(f"{self.path}/_log/{number:010d}")
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration()
+        )
+        context.rename(fs.makeQualified(aside), fs.makeQualified(final), options)
 
     # Reading ----------------------------------------------------------------------------
 
@@ -106,7 +113,8 @@ class RollupUpsertTable:
 
         Returns False when ``batch_id`` was already published.
         """
-        if batch_id in self.committed_batches():
+        number, published = self._published()
+        if batch_id in published["batches"]:
             return False
         windowed = records.withColumn("window_start", F.window("ts", "1 minute").getField("start")).withColumn(
             "window_day", F.date_format("window_start", "yyyy-MM-dd")
@@ -119,7 +127,7 @@ class RollupUpsertTable:
         # The days of one run: a small list (one entry per calendar day it touches).
         days = sorted(str(r[0]) for r in touched.select("window_day").distinct().collect())
 
-        runs = [*self.committed_batches(), batch_id]
+        runs = [*published["batches"], batch_id]
         all_records = (
             self.spark.read.option("basePath", f"{self.path}/records")
             .parquet(f"{self.path}/records")
@@ -135,13 +143,12 @@ class RollupUpsertTable:
         affected = all_records.join(touched, on, "left_semi").drop("window_start", "window_day")
         fresh = rollup_events(affected, ARRIVAL, with_window=True).select(*COLUMNS)
 
-        published = self.manifest()
-        previous = self._read_days({d: b for d, b in published.items() if d in days})
+        previous = self._read_days({d: b for d, b in published["days"].items() if d in days})
         keys = touched.select("uid", "window_start")
         kept = previous.join(
             keys, previous["uid"].eqNullSafe(keys["uid"]) & (previous["window_start"] == keys["window_start"]), "left_anti"
         )
         rows = kept.unionByName(fresh).withColumn("window_day", F.date_format("window_start", "yyyy-MM-dd"))
         rows.write.mode("overwrite").partitionBy("window_day").parquet(f"{self.path}/versions/v={batch_id}")
-        self._publish(batch_id, {**published, **{d: batch_id for d in days}})
+        self._publish(number, {"days": {**published["days"], **dict.fromkeys(days, batch_id)}, "batches": runs})
         return True

@@ -17,31 +17,6 @@ from pyspark.sql import functions as F
 from eventide.schemas import TOPIC
 
 
-def few_splits(df: DataFrame) -> bool:
-    """True when a scan yields fewer splits than the session has cores.
-
-    Sessions that expose no RDDs (Spark Connect) keep the source's splits.
-    """
-    try:
-        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
-def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
-    """Spread a scan over all cores when its files yield fewer splits than cores.
-
-    Decoding is CPU-bound per record.  A table stored as a few large row groups scans in
-    a few tasks, so it is hash-partitioned over the cores first (by ``keys``, a record id,
-    so the partitioning also serves the de-duplication that follows).  A scan that already
-    has at least as many splits as cores (any table of real size) is returned unchanged.
-    """
-    if not few_splits(df):
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def read_topic(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read exported topic records (Parquet with the Kafka columns) as a batch DataFrame.
 
@@ -56,14 +31,11 @@ def decoded_records(
 ) -> DataFrame:
     """Decode topic records and keep one row per record (copies are identical rows).
 
-    One shuffle keyed by the record id serves both: it runs before decoding when the
-    scan has few splits (so decoding uses every core), otherwise after decoding (so only
-    the narrow typed rows move).  The de-duplicating aggregate then needs no shuffle of
-    its own, and never hashes payload text.
+    One shuffle keyed by the record id serves both: it spreads the records evenly, however
+    the source is split, so decoding uses every core, and the de-duplicating aggregate that
+    follows needs no shuffle of its own.
     """
-    if few_splits(raw):
-        return decode(spread(raw, keys)).dropDuplicates()
-    return decode(raw).repartition(*keys).dropDuplicates()
+    return decode(raw.repartition(*keys)).dropDuplicates()
 
 
 def read_topic_stream(

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from eventide.functions.timefmt import event_time_millis
 from eventide.operators.decode import decode_chat, decode_event, decode_login_lines
 from tests.conftest import topic_rows
 
@@ -105,10 +106,36 @@ def test_login_numbers_allow_no_trailing_line_feed(spark):
     assert [(r.offset, r.n) for r in out.collect()] == [(2, 1)]
 
 
-def test_unrepresentable_event_times_are_undecodable(spark):
-    chat = decode_chat(topic_rows(spark, ['{"sendTime":9000000000000000000}', '{"sendTime":5}']), on_error="drop")
-    assert [r.send_time for r in chat.collect()] == [5]
-    ev = decode_event(topic_rows(spark, ['{"create_time":-9000000000000000000}', '{"create_time":7}']), on_error="drop")
-    assert [r.create_time for r in ev.collect()] == [7]
-    lines = decode_login_lines(topic_rows(spark, ["a:9000000000000000:1", "a:9:1"]), on_error="drop")
-    assert [r.epoch_s for r in lines.collect()] == [9]
+def test_event_times_keep_the_whole_bigint_range(spark):
+    times = [9000000000000000000, -9000000000000000000, 5]
+    chat = decode_chat(topic_rows(spark, [f'{{"sendTime":{t}}}' for t in times]), on_error="drop")
+    assert [r.send_time for r in chat.orderBy("offset").collect()] == times
+    events = decode_event(topic_rows(spark, [f'{{"create_time":{t}}}' for t in times]), on_error="drop")
+    assert [r.create_time for r in events.orderBy("offset").collect()] == times
+    lines = decode_login_lines(topic_rows(spark, [f"a:{t}:1" for t in times]), on_error="drop")
+    assert [r.epoch_s for r in lines.orderBy("offset").collect()] == times
+
+
+def test_times_that_no_timestamp_holds_are_named(spark):
+    df = spark.createDataFrame([(9000000000000000000,)], "ms long")
+    with pytest.raises(PySparkException, match="event time beyond the range of timestamps"):
+        df.select(event_time_millis(F.col("ms"))).collect()
+
+
+# Deliberately malformed payloads, and one number with a long fraction.
+STRICT_CASES = [
+    ('{"userId":1}}', None),
+    ('{"userId":1}{"userId":2}', None),
+    ('{"userId":1},{"userId":2}', None),
+    ("{'userId':1}", None),
+    ('{"userId":1,"text":NaN}', None),
+    ('{"userId":"true"}', None),
+    ('{"userId":true,}', 1),
+    ('{"userId":"0.99999999999999999999"}', 0),
+    ('{"userId":"-7.9"}', -7),
+]
+
+
+def test_only_well_formed_objects_decode(spark):
+    out = decode_chat(topic_rows(spark, [payload for payload, _ in STRICT_CASES]), on_error="drop").collect()
+    assert {r.offset: r.user_id for r in out} == {i: n for i, (_, n) in enumerate(STRICT_CASES) if n is not None}

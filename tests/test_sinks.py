@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans.events import shard_of
@@ -84,3 +85,15 @@ def test_upsert_rewrites_only_touched_days(spark, work):
     assert table.manifest() == {"2024-01-01": 0, "2024-01-02": 1}
     rows = {(r.uid, r.num, r.biz_tag) for r in table.read().collect()}
     assert rows == {(1, 1, "a"), (2, 2, "b")}
+
+
+def test_half_written_marker_is_not_seen_and_numbers_are_taken_once(spark, work):
+    table = RollupUpsertTable(spark, os.path.join(work, "rollup"))
+    table._publish(0, {"days": {}, "batches": [7]})
+    # What a writer leaves that stopped before it renamed its marker.
+    with open(os.path.join(work, "rollup", "_log", ".0000000001-stopped"), "w"):
+        pass
+    assert table.committed_batches() == [7] and table.read().count() == 0
+    with pytest.raises(Exception, match="(?i)exist"):
+        table._publish(0, {"days": {}, "batches": [8]})
+    assert table.committed_batches() == [7]
