@@ -20,7 +20,7 @@ from eventide.llm.batches import code_points, hinted, lengths_of, pieces, texts_
 
 BINS = 256
 #: Documents with neighbouring ids are compared in groups of so many ids.
-NEIGHBOURS = 2048
+NEIGHBOURS = 256
 
 
 def parse_phrases(text: str, phrases: dict[str, None], begun: str = "") -> str:
