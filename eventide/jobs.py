@@ -17,6 +17,7 @@ from eventide.plans import chat, custom, events, login, quality, quarantine, rep
 from eventide.session import use_utc
 from eventide.sources import generators
 from eventide.sources.topics import decoded_records, read_topic, topic_text
+from eventide.streaming import replays
 
 
 def table(folder: str, name: str) -> str:
@@ -155,7 +156,7 @@ def generated_login_counts(spark: SparkSession, folder: str) -> DataFrame:
     return login.generated_login_counts(spark, _row_count(spark, folder, "login_records"))
 
 
-# What the streaming jobs emit, replayed exactly from the tables
+# What the streaming jobs emit: from a run of the live job, or replayed exactly in batch
 
 
 @_utc
@@ -170,7 +171,7 @@ def stream_chat_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 @_utc
 def stream_chat_fan_out(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_chat_fan_out(spark, table(folder, "chat_feed"))
+    return replays.chat_reports(spark, table(folder, "chat_feed"))
 
 
 @_utc
@@ -190,7 +191,7 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 @_utc
 def stream_login_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_login_totals(spark, table(folder, "login_feed"))
+    return replays.login_totals(spark, table(folder, "login_feed"))
 
 
 @_utc
@@ -206,7 +207,7 @@ def stream_login_counts(spark: SparkSession, folder: str) -> DataFrame:
 @_utc
 def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events as the ingest stream appends them: no record is dropped as late."""
-    return events.event_ingest(spark, table(folder, "event_feed"))
+    return replays.ingested_events(spark, table(folder, "event_feed"))
 
 
 @_utc
@@ -215,8 +216,11 @@ def stream_json_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @_utc
-def stream_topic_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return topic_scan(spark, folder, "event_feed")
+def stream_topic_scan(
+    spark: SparkSession, folder: str, topic_table: str = "event_feed", starting_offset: int = 0
+) -> DataFrame:
+    """Records of one topic as the scan stream appends them."""
+    return replays.scanned_topic(spark, table(folder, topic_table), starting_offset)
 
 
 # Jobs built from caller-supplied window functions

@@ -35,9 +35,6 @@ from pyspark.sql import types as T
 
 from eventide.session import ensure_checkpoint_dir
 
-# Upper bound on slices, which bounds the broadcast prefix table.
-MAX_SLICES = 100_000
-
 _LONG_MIN = np.iinfo(np.int64).min
 
 
@@ -59,15 +56,8 @@ def _scan(event_col: str, names: list[str]):
 
 
 def default_slices(df: DataFrame) -> int:
-    """Slices for a replay: at least the shuffle partitions, the cores and the input splits,
-    so a slice stays about the size of one input split as the table grows."""
-    spark = df.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        slices = max(slices, spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
-    except Exception:
-        pass
-    return slices
+    """Slices for a replay: the session's shuffle partitions, which are set by the size of the data."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def replay_watermark(
@@ -87,7 +77,6 @@ def replay_watermark(
     spark = df.sparkSession
     if num_slices is None:
         num_slices = default_slices(df)
-    num_slices = max(1, min(int(num_slices), MAX_SLICES))
     ensure_checkpoint_dir(spark)
 
     ranged = df.repartitionByRange(num_slices, *[F.col(c) for c in order]).sortWithinPartitions(*order)

@@ -56,11 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it names it."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
+
+
 def use_utc(spark: SparkSession) -> None:
     """Event times are UTC: window bounds and report times are rendered in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
@@ -69,13 +75,15 @@ def use_utc(spark: SparkSession) -> None:
 
 # Settings for large inputs.  AQE re-plans at run time (coalescing small shuffle
 # partitions, splitting skewed join partitions); UTC keeps windows and report times
-# independent of the machines' zones; RocksDB keeps large streaming state off the heap.
+# independent of the machines' zones; RocksDB keeps large streaming state off the heap;
+# Spark deletes checkpointed rows once nothing refers to them, so streams don't pile them up.
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans.events import rollup_events
 from eventide.schemas import ARRIVAL
+from eventide.session import file_system
 
 KEYS = ("uid", "window_start")
 COLUMNS = ("uid", "window_start", "biz_tag", "event", "tag", "create_time", "num")
@@ -47,9 +48,7 @@ class RollupUpsertTable:
     # Commit log -------------------------------------------------------------------------
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+        return file_system(self.spark, path)
 
     def _marks(self) -> list[str]:
         fs, p = self._fs(f"{self.path}/_log")

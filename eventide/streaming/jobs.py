@@ -23,9 +23,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.labels import message_type_label
@@ -34,6 +37,7 @@ from eventide.operators.decode import decode_chat, decode_event, decode_login_li
 from eventide.operators.windows import first_by, tumble
 from eventide.plans import chat, events, login, quarantine
 from eventide.schemas import ARRIVAL, RECORD_ORDER, ROLLUP_COLUMNS
+from eventide.session import file_system
 from eventide.sinks.jdbc import JdbcTarget, write_batch_once
 from eventide.sinks.shards import write_shards_to_tables
 from eventide.sinks.text import (
@@ -48,6 +52,9 @@ from eventide.sources.topics import topic_text
 from eventide.streaming.ontime import OnTimeStage
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
+# How far apart in broker time a record and its copy may arrive; also how far a topic
+# partition may lag behind the newest record.
+COPIES_WITHIN = "1 day"
 # The database sink flushes its batches every second.
 DATABASE_TRIGGER = {"processingTime": "1 second"}
 
@@ -93,6 +100,11 @@ def start_on_time(
     delay_s: int,
     trigger: dict,
 ) -> tuple[OnTimeStage, StreamingQuery]:
+    """Start the on-time stage.  Topic records delivered again, also in a later micro-batch,
+    are removed first, so that no record is both counted and reported as late."""
+    if "offset" in decoded.columns:
+        timed = decoded.withWatermark("timestamp", COPIES_WITHIN)
+        decoded = timed.dropDuplicatesWithinWatermark(["partition", "offset"])
     stage = OnTimeStage(f"{work}/on_time_stage", event_time=event_time, size=size, order=order, delay_s=delay_s)
     q = _start(decoded, f"{work}/checkpoints/on_time", trigger, sink=stage)
     return stage, q
@@ -262,23 +274,32 @@ def start_event_ingest(topic: DataFrame, work: str, *, out: str, trigger: dict =
     return Job([_start(ev, f"{work}/checkpoints/ingest", trigger, sink=write)])
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    # Joined in pairs: a chain of thousands of conditions would nest too deeply.
+    while len(conditions) > 1:
+        conditions = [reduce(or_, conditions[i : i + 2]) for i in range(0, len(conditions), 2)]
+    return conditions[0]
+
+
 def append_new_records(df: DataFrame, out: str, batch_id: int, *, keep_timestamp: bool = False) -> None:
     """Append the records of a micro-batch that earlier batches did not write.
 
-    Copies are found by (partition, offset) among rows of earlier batches whose offsets
-    reach this batch's smallest offset in the same partition, so Parquet statistics
-    prune the lookup to the recent end of the table.
+    Copies are found by (partition, offset) among rows of earlier batches.  Each topic
+    partition's smallest offset in this batch is put into the filter as a constant, so
+    Parquet statistics prune the lookup to the recent end of the table.
     """
     spark = df.sparkSession
     batch = df.dropDuplicates().persist()
     try:
-        lows = batch.groupBy("partition").agg(F.min("offset").alias("_low"))
-        try:
-            earlier = spark.read.parquet(out).filter(F.col("batch") < batch_id).select("partition", "offset")
-            recent = earlier.join(F.broadcast(lows), "partition").filter(F.col("offset") >= F.col("_low"))
+        # One row for each partition of the topic.
+        lows = batch.groupBy("partition").agg(F.min("offset")).collect()
+        fresh = batch
+        fs, folder = file_system(spark, out)
+        if lows and fs.exists(folder):
+            schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())])
+            earlier = spark.read.schema(schema).parquet(out).filter(F.col("batch") < batch_id)
+            recent = earlier.filter(_any_of([(F.col("partition") == p) & (F.col("offset") >= low) for p, low in lows]))
             fresh = batch.join(recent.select("partition", "offset"), ["partition", "offset"], "left_anti")
-        except Exception:
-            fresh = batch
         if not keep_timestamp:
             fresh = fresh.drop("timestamp")
         fresh.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")

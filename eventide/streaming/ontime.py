@@ -13,8 +13,9 @@ time minus the delay) runs in two stages:
   the same delay.  No on-time record is behind Spark's (lagging) watermark, so Spark
   drops nothing more, and a window is emitted once the watermark passes its end.
 
-Everything a batch writes is keyed by its batch id and overwritten on a re-run, so a
-micro-batch replayed after a failure leaves the same files.
+A micro-batch's on-time records appear all at once, by one rename, after everything else
+is written.  A batch that has appeared is never touched again: when it is replayed after a
+failure, the stage skips it, because the aggregate may have read it already.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 
 from eventide.operators.watermark import replay_watermark
 from eventide.operators.windows import with_window_bounds
+from eventide.session import file_system
 
 
 class OnTimeStage:
@@ -48,11 +50,7 @@ class OnTimeStage:
         self.order = tuple(order)
         self.delay_us = int(delay_s) * 1_000_000
         self.num_slices = num_slices
-
-    def _mkdirs(self, spark: SparkSession, path: str) -> None:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+        self._maxima_written: list[int] = []
 
     @property
     def on_time_path(self) -> str:
@@ -69,9 +67,7 @@ class OnTimeStage:
     def _max_before(self, spark: SparkSession, batch_id: int) -> int | None:
         # Each batch stores the largest event time up to and including itself, so only
         # the latest earlier batch is read.
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.maxima_path)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, root = file_system(spark, self.maxima_path)
         if not fs.exists(root):
             return None
         earlier = []
@@ -86,27 +82,46 @@ class OnTimeStage:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        fs, published = file_system(spark, f"{self.on_time_path}/batch={batch_id}")
+        if fs.exists(published):
+            return
         prev = self._max_before(spark, batch_id)
         windowed = with_window_bounds(batch.dropDuplicates(), self.event_time, self.size).withColumn(
             "_event_us", F.unix_micros(F.col(self.event_time))
         )
         replayed, batch_max = replay_watermark(windowed, "_event_us", self.order, num_slices=self.num_slices)
+        if batch_max is None:
+            return
         before = F.col("max_before") if prev is None else F.greatest(F.col("max_before"), F.lit(prev))
         marked = replayed.withColumn("watermark", F.timestamp_micros(before - F.lit(self.delay_us))).withColumn(
             "late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
         )
         marked = marked.drop("_event_us", "max_before")
         on_time = marked.filter(~F.col("late")).drop("late", "watermark", "window_start", "window_end")
-        on_time.write.mode("overwrite").parquet(f"{self.on_time_path}/batch={batch_id}")
         marked.filter(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{self.late_path}/batch={batch_id}")
-        overall = max([m for m in (prev, batch_max) if m is not None], default=None)
+        overall = batch_max if prev is None else max(prev, batch_max)
         spark.createDataFrame([(overall,)], "max_us long").write.mode("overwrite").parquet(
             f"{self.maxima_path}/batch={batch_id}"
         )
+        aside = f"{self.path}/unpublished/batch={batch_id}"
+        on_time.write.mode("overwrite").parquet(aside)
+        fs.mkdirs(published.getParent())
+        if not fs.rename(file_system(spark, aside)[1], published):
+            raise OSError(f"cannot publish {published}")
+        self._forget_old_maxima(spark, batch_id)
+
+    def _forget_old_maxima(self, spark: SparkSession, batch_id: int) -> None:
+        # Only the last batch can be replayed, so it and the one before it are enough.
+        self._maxima_written.append(batch_id)
+        for old in self._maxima_written[:-2]:
+            fs, path = file_system(spark, f"{self.maxima_path}/batch={old}")
+            fs.delete(path, True)
+        self._maxima_written = self._maxima_written[-2:]
 
     def on_time_stream(self, spark: SparkSession, schema: T.StructType, delay: str) -> DataFrame:
         """The on-time records as a stream, watermarked on the event time."""
-        self._mkdirs(spark, self.on_time_path)
+        fs, folder = file_system(spark, self.on_time_path)
+        fs.mkdirs(folder)
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
         stream = spark.readStream.schema(full).option("basePath", self.on_time_path).parquet(self.on_time_path)
         return stream.drop("batch").withWatermark(self.event_time, delay)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from eventide.plans import replay
 from eventide.schemas import LOGIN_RECORD, TOPIC
-from eventide.sources.tables import read_login_records_stream
+from eventide.streaming import replays
 from eventide.streaming.jobs import start_chat_reports, start_login_counts, start_login_totals
+from eventide.streaming.ontime import OnTimeStage
 from tests.compare import normal_rows
 from tests.conftest import T0, topic_rows
 
@@ -77,7 +78,6 @@ def test_login_counts_stream_matches_replay(spark, data_dir, work):
         start_login_counts(stream, work, out=os.path.join(work, "text"), trigger=ONCE, table=table).await_all()
     got = spark.read.parquet(table).drop("batch")
     assert normal_rows(got.toPandas()) == normal_rows(replay.stream_login_counts(spark, path).toPandas())
-    assert read_login_records_stream is not None
 
 
 def test_ingest_and_scan_streams_write_each_record_once(spark, data_dir, work):
@@ -133,3 +133,39 @@ def test_spread_decoding_gives_the_same_stream_result(spark, data_dir, work):
     start_login_totals(stream, work, out=os.path.join(work, "text"), trigger=ONCE, table=table, decode_partitions=4).await_all()
     got = spark.read.parquet(table).drop("batch")
     assert normal_rows(got.toPandas()) == normal_rows(replay.stream_login_totals(spark, feed).toPandas())
+
+
+def test_a_record_delivered_again_later_is_not_late(spark, work):
+    first = topic_rows(spark, [(0, 0, f"ann:{T0 // 1000 + 1}:1"), (0, 1, f"ann:{T0 // 1000 + 9}:2")])
+    later = topic_rows(spark, [(0, 2, f"ann:{T0 // 1000 + 30}:4")], start_ms=T0 + 30_000)
+    watched, table = os.path.join(work, "in"), os.path.join(work, "totals")
+    for i, step in enumerate([first, later, first.union(later)]):
+        step.write.parquet(os.path.join(watched, f"step={i}"))
+        stream = spark.readStream.schema(TOPIC).option("basePath", watched).parquet(watched)
+        job = start_login_totals(stream, work, out=os.path.join(work, "text"), trigger=ONCE, table=table)
+        job.await_all()
+    assert [(r.name, r.total) for r in spark.read.parquet(table).collect()] == [("ann", 3)]
+    assert job.stage.late_records(spark).count() == 0
+    kept = os.listdir(os.path.join(work, "on_time_stage", "on_time"))
+    assert len([name for name in kept if name.startswith("batch=")]) == 2
+
+
+def test_a_published_batch_is_left_alone(spark, work):
+    stage = OnTimeStage(work, event_time="at", size="10 seconds", order=["seq"], delay_s=0)
+    rows = spark.createDataFrame([(1, T0), (2, T0 + 1000)], "seq long, ms long").selectExpr(
+        "seq", "timestamp_millis(ms) as at"
+    )
+    stage(rows, 0)
+    before = sorted(os.listdir(os.path.join(stage.on_time_path, "batch=0")))
+    stage(rows, 0)
+    assert sorted(os.listdir(os.path.join(stage.on_time_path, "batch=0"))) == before
+    for batch_id in range(1, 5):
+        stage(rows, batch_id)
+    assert len(os.listdir(stage.maxima_path)) == 2
+
+
+def test_live_runs_of_empty_topics_return_no_rows(spark, work):
+    feed = os.path.join(work, "feed.parquet")
+    spark.createDataFrame([], TOPIC).write.parquet(feed)
+    for run in (replays.ingested_events, replays.scanned_topic, replays.chat_reports, replays.login_totals):
+        assert run(spark, feed).count() == 0
