@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import chat, custom, events, login, quality, quarantine, replay
+from eventide.plans import activity, chat, custom, events, login, quality, quarantine, replay
 from eventide.session import use_utc
 from eventide.sources import generators
 from eventide.sources.topics import decoded_records, read_topic, topic_text
@@ -248,6 +248,15 @@ def custom_window_finish(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reports across topics
+
+
+@_utc
+def active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users active in the past hour, for every minute."""
+    return activity.active_users(spark, table(folder, "chat_feed"), table(folder, "event_feed"))
+
+
 # Data-quality reports
 
 

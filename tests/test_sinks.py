@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans.events import shard_of
 from eventide.sinks.jdbc import JdbcTarget, read_table, write_batch_once
+from eventide.sinks.shards import write_shards_to_tables
 from eventide.sinks.text import banner_framed, prefixed_lines
 from eventide.sinks.upsert import RollupUpsertTable
 
@@ -97,3 +98,13 @@ def test_half_written_marker_is_not_seen_and_numbers_are_taken_once(spark, work)
     with pytest.raises(Exception, match="(?i)exist"):
         table._publish(0, {"days": {}, "batches": [8]})
     assert table.committed_batches() == [7]
+
+
+def test_each_shard_goes_to_its_own_table_once(spark):
+    name = f"jdbc:derby:memory:shards_{uuid.uuid4().hex[:8]};create=true"
+    targets = [JdbcTarget(url=name, table=f"SHARD_{i}", properties={"driver": DERBY}) for i in range(3)]
+    rows = spark.createDataFrame([(i, i % 3) for i in range(10)], "n int, shard int")
+    for _ in range(2):
+        write_shards_to_tables(rows, targets, batch_id=0)
+    got = [sorted(r.n for r in read_table(spark, target).collect()) for target in targets]
+    assert got == [[0, 3, 6, 9], [1, 4, 7], [2, 5, 8]]
