@@ -299,7 +299,7 @@ def append_new_records(df: DataFrame, out: str, batch_id: int, *, keep_timestamp
             schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())])
             earlier = spark.read.schema(schema).parquet(out).filter(F.col("batch") < batch_id)
             recent = earlier.filter(_any_of([(F.col("partition") == p) & (F.col("offset") >= low) for p, low in lows]))
-            fresh = batch.join(recent.select("partition", "offset"), ["partition", "offset"], "left_anti")
+            fresh = batch.join(recent.select("partition", "offset"), ["partition", "offset"], "left_anti").select(batch.columns)
         if not keep_timestamp:
             fresh = fresh.drop("timestamp")
         fresh.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
