@@ -28,16 +28,29 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return identify_languages(rows, model).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row whole, its text, and a key of id and text: ids can be missing, or stand for several texts."""
+    key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("same"))
+    return docs.select(F.struct(*docs.columns).alias("row"), "text", key.alias("key"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicates, keep the document with the least id.  Rows without an id stay."""
-    others = find_near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(hinted(others), "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicates, keep the document with the least id; of repeated rows, keep one."""
+    rows = _keyed(docs)
+    classes = find_near_duplicates(rows, "key")
+    others = classes.where("key != class_id").select("key")
+    kept = rows.join(hinted(others), "key", "left_anti")
+    repeated = hinted(classes.groupBy("key").count().where("count > 1").select("key"))
+    single = kept.join(repeated, "key", "left_anti")
+    first = kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(first).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(hinted(leaks), "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="key").select("key").distinct()
+    return rows.join(hinted(leaks), "key", "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
