@@ -176,10 +176,10 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     words = saved(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(reduce, f"id {kind}, words binary"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = zip(batch.column("words").to_pylist(), batch.column("others").to_pylist())
+        for piece in pieces(batches, "words"):
+            texts = zip(piece.column("words").to_pylist(), piece.column("others").to_pylist())
             near = [aligned_similarity(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) > 0 for a, b in texts]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            yield piece.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     others = words.select(F.col("id").alias("hub"), F.col("words").alias("others"))
     linked = (
