@@ -24,6 +24,8 @@ from eventide.session import checkpoint_root
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in no language: those that are empty, NULL or without letters."""
     model = train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     # Other columns are numbered meanwhile, as the operator's own columns would replace some of them.
     names = [name if name == "text" else f"column {i}" for i, name in enumerate(docs.columns)]
     found = identify_languages(docs.toDF(*names), model).where(F.col("lang_pred") != UNDETERMINED)

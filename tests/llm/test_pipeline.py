@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import ODD, prose
@@ -42,6 +43,14 @@ def test_texts_without_a_language_go(spark, folder):
     assert _texts(kept) == sorted(((i, t) for i, t in enumerate([prose(30, 1), *ODD]) if i not in (1, 2, 3, 4)), key=repr)
 
 
+def test_unlabelled_documents_stay_if_they_have_letters(spark, folder):
+    texts = [prose(30, 1), *ODD]
+    docs = spark.createDataFrame(_rows(texts), SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    kept = _stage("language identification")(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert _texts(kept) == sorted(((i, t) for i, t in enumerate(texts) if i not in (1, 2, 3, 4)), key=repr)
+
+
 def test_one_of_each_group_stays(spark, folder):
     a, b, c = (prose(80, i) for i in range(3))
     texts = [a, b, f"{a} more", b.upper(), c, c, c, None, None, ""]
