@@ -4,6 +4,10 @@ Documents are sequences of five-word shingles, labelled by occurrence.  Each of
 takes the shingles with the smallest hashes and keeps them in text order, so two documents agree on
 it if they share both words and order.  Documents that share a sketch are aligned, and linked if
 the shingles that match in order make up enough of all shingles of the two.
+
+First, each group that shares a sketch is aligned with one member.  Where that leaves several classes,
+as among variants of one template, the members are compared by their rarest shingles: two documents
+that are similar enough must share one of these, whatever text the template gives to all.
 """
 
 from __future__ import annotations
@@ -69,10 +73,8 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return _mix(found[kept]), np.where(counts > 0, np.maximum(counts - SHINGLE + 1, 1), 0)
 
 
-def order_sketches(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A row of ``SKETCHES`` hashes for each text that has shingles."""
-    counts = counts[counts > 0]
-    starts = np.cumsum(counts) - counts
+def labelled_shingles(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hashes of shingle and occurrence, so that no text has one twice."""
     owner = np.repeat(np.arange(len(counts)), counts)
     # Label repeated shingles by occurrence: equal ones lie side by side in a stable sort.
     keys = _mix(found + owner.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
@@ -81,7 +83,15 @@ def order_sketches(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
     run = np.arange(len(order)) - np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
     label = np.empty(len(order), np.uint64)
     label[order] = run
-    labelled = _mix(found + label)
+    return _mix(found + label)
+
+
+def order_sketches(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A row of ``SKETCHES`` hashes for each text that has shingles."""
+    counts = counts[counts > 0]
+    starts = np.cumsum(counts) - counts
+    owner = np.repeat(np.arange(len(counts)), counts)
+    labelled = labelled_shingles(found, counts)
     place = (np.arange(len(found)) - starts[owner]).astype(np.uint64) & _PLACE
     sketches = np.empty((len(counts), SKETCHES), np.uint64)
     for i in range(SKETCHES):
@@ -132,6 +142,51 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return similarity if matched >= needed else 0.0
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The labelled shingles of each document, and how many of the rarest can tell it from all others.
+
+    Two documents of at least ``SIMILARITY`` share one of the ``short`` rarest shingles of the one with
+    fewer shingles and the ``long`` rarest of the other, in any order of rarity that both follow.
+    """
+    for piece in pieces(batches, "words"):
+        words = piece.column("words").to_pylist()
+        counts = lengths_of(words) // 4
+        found = labelled_shingles(np.frombuffer(b"".join(words), np.uint32).astype(np.uint64), counts)
+        shares = {"short": 2 * SIMILARITY / (1 + SIMILARITY), "long": SIMILARITY}
+        rarest = [pa.array(counts - np.ceil(share * counts - 1e-9).astype(np.int64) + 1) for share in shares.values()]
+        marks = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(found.view(np.int64)))
+        yield pa.RecordBatch.from_arrays(
+            [piece.column("id"), piece.column("root"), pa.array(counts), *rarest, marks],
+            names=["id", "root", "n", *shares, "marks"],
+        )
+
+
+def _rare_pairs(words: DataFrame, kind: str) -> DataFrame:
+    """Pairs ``id, hub`` from different classes (``root``) that can be similar enough."""
+    schema = f"id {kind}, root {kind}, n long, short long, long long, marks array<bigint>"
+    marked = saved(words.mapInArrow(_marks, schema))
+    each = marked.select("id", "root", F.explode("marks").alias("mark"))
+    # Shingles that only one class has can't join two; they count as the rarest.
+    joining = each.groupBy("mark").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high"))
+    joining = joining.where("low < high").select("mark", "uses")
+    ranked = each.join(joining, "mark").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("uses", "mark"))).alias("ranked"))
+    ranked = saved(marked.drop("marks").join(ranked, "id"))
+
+    def rarest(share: str, name: str) -> DataFrame:
+        taken = F.greatest(F.col(share) - F.col("n") + F.size("ranked"), F.lit(0)).cast("int")
+        found = ranked.select("id", "root", "n", F.explode(F.slice("ranked", F.lit(1), taken)).alias("x"))
+        return found.select(F.col("x.mark").alias("mark"), F.struct("n", "id").alias(name), F.col("root").alias(f"{name}_root"))
+
+    return (
+        rarest("short", "a")
+        .join(rarest("long", "b"), "mark")
+        .where((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")))
+        .where(F.col("a.n") >= F.col("b.n") * SIMILARITY - 1e-6)
+        .select(F.col("a.id").alias("id"), F.col("b.id").alias("hub"))
+        .distinct()
+    )
+
+
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Return ``key`` and ``class_id``, the least key of the document's near-duplicates, for every row.
 
@@ -162,8 +217,9 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     firsts = saved(known.groupBy("print").agg(F.min("id").alias("first")))
     entries = known.join(firsts.select(F.col("first").alias("id")), "id").select("id", F.explode("sketches").alias("sketch"))
     entries = saved(entries.distinct())
-    # In each group that shares a sketch, all are compared with the first.
+    # In each group that shares a sketch, all are compared with the first, then those of different classes.
     hubs = entries.groupBy("sketch").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = saved(hubs)
     pairs = saved(entries.join(hubs, "sketch").where("id != hub").select("id", "hub").distinct())
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +238,21 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             yield piece.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     others = words.select(F.col("id").alias("hub"), F.col("words").alias("others"))
-    linked = (
-        pairs.join(words, "id")
-        .join(others, "hub")
-        .select(F.col("id").alias("a"), F.col("hub").alias("b"), "words", "others")
-        .mapInArrow(align, f"a {kind}, b {kind}")
-    )
-    roots = components(linked).withColumnRenamed("node", "first")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        texts = pairs.join(words, "id").join(others, "hub")
+        texts = texts.select(F.col("id").alias("a"), F.col("hub").alias("b"), "words", "others")
+        return texts.mapInArrow(align, f"a {kind}, b {kind}")
+
+    roots = components(linked(pairs))
+    members = entries.join(hubs.where("n > 2"), "sketch").where("id != hub")
+    members = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select("sketch", "id", F.coalesce("root", "id").alias("root"))
+    mixed = members.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left = saved(members.join(mixed, "sketch", "left_semi").select("id", "root").distinct())
+    if not left.isEmpty():
+        more = linked(saved(_rare_pairs(words.join(left, "id"), kind)))
+        roots = components(roots.toDF("a", "b").unionByName(more))
+    roots = roots.withColumnRenamed("node", "first")
     classes = firsts.join(roots, "first", "left").select("print", F.coalesce("root", "first").alias("class_id"))
     found = known.select("id", "print").join(classes, "print").select(F.col("id").alias(key), "class_id")
     lost = rows.where("id is null").select(F.col("id").alias(key), F.lit(None).cast(kind).alias("class_id"))

@@ -44,6 +44,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == dict(enumerate(root))
 
 
+def test_variants_of_one_template_are_compared_with_each_other(spark):
+    template = prose(354, 1)
+    # Any two share the template, 0.78 of their shingles.  The last ones share ten words more in pairs: 0.82.
+    texts = [f"{template} {prose(50, 100 + i)}" for i in range(100)]
+    texts += [f"{template} {prose(10, 300 + i // 2)} {prose(40, 400 + i)}" for i in range(12)]
+    found = {r.doc_id: r.class_id for r in find_near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: i if i < 100 else i - i % 2 for i in range(112)}
+
+
 def test_aligned_similarity_needs_order():
     a = np.arange(100, dtype=np.uint32)
     assert aligned_similarity(a, a) == 1
