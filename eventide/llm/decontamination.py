@@ -1,10 +1,8 @@
 """Benchmark items that occur in documents, found with DataFrame functions alone.
 
-Windows as long as an item are laid over a document wherever the two share a five-word shingle, a
-necessary condition for a match.  Each window and each item gets a 64-bit SimHash of its words.
-Fingerprints are cut into one block more than the bits that may differ, so at least one block of
-any pair within that radius is equal; pairs that share a block and lie within the radius are
-compared exactly, by the weight of the item's shingles that the window holds.
+A document can hold an item only if all its shingles together have enough of the item's weight.  Over
+those that do, windows as long as the item are laid wherever a five-word shingle is shared, and each
+is compared exactly, by the weight of the item's shingles that the window holds.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from eventide.llm.batches import hinted
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Most fingerprint bits in which a window and an item may differ.
-RADIUS = 15
 
 
 def _words(text: Column) -> Column:
@@ -32,27 +28,6 @@ def _shingles(words: str) -> Column:
     return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
-def _simhash(words: str) -> Column:
-    """Each bit is set if it is set in the hashes of most words."""
-
-    def bit(i: Column) -> Column:
-        ones = F.aggregate(words, F.lit(0), lambda n, w: n + F.getbit(F.xxhash64(w), i).cast("int"))
-        one = F.call_function("shiftleft", F.lit(1).cast("bigint"), i)
-        return F.when(ones * 2 > F.size(words), one).otherwise(F.lit(0).cast("bigint"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), lambda n, i: n.bitwiseOR(bit(i)))
-
-
-def _blocks(fingerprint: str) -> Column:
-    """The fingerprint in ``RADIUS + 1`` blocks, each with its number."""
-    width = 64 // (RADIUS + 1)
-    bits = F.lit((1 << width) - 1)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(RADIUS)),
-        lambda i: i * (1 << width) + F.call_function("shiftrightunsigned", fingerprint, i * width).bitwiseAND(bits),
-    )
-
-
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", item: str = "item_id"
 ) -> DataFrame:
@@ -79,9 +54,25 @@ def find_leaks(
         items.select(F.size("words").alias("n_words"), F.posexplode("hashes").alias("at", "hash")).distinct()
     )
     parsed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), _words(F.col("text")).alias("words"))
+    total = weights.groupBy("item").agg(F.sum("weight").alias("total"))
+    weights = hinted(weights.join(total, "item"))
+    share = (F.sum("weight") / F.first("total")).alias("similarity")
+    possible = (
+        parsed.select("doc", F.explode(F.array_distinct(_shingles("words"))).alias("hash"))
+        .join(weights, "hash")
+        .groupBy("doc", "item")
+        .agg(share)
+        .where(F.col("similarity") >= similarity)
+        .join(items.select("item", F.size("words").alias("n_words")), "item")
+        .select("doc", "item", "n_words")
+        .distinct()
+    )
+    possible = hinted(possible)
+    parsed = parsed.join(hinted(possible.select("doc").distinct()), "doc", "left_semi")
     shared = parsed.select("doc", F.posexplode(_shingles("words")).alias("place", "hash")).join(places, "hash")
     windows = (
         shared.select("doc", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "n_words")
+        .join(possible.select("doc", "n_words").distinct(), ["doc", "n_words"])
         .groupBy("doc")
         .agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
     )
@@ -91,22 +82,12 @@ def find_leaks(
         .select("doc", "w.*", F.slice("words", F.col("w.start") + 1, F.col("w.n_words")).alias("words"))
         .distinct()
     )
-    marked = cut.withColumn("print", _simhash("words")).withColumn("hashes", _shingles("words"))
-    targets = items.select("item", F.size("words").alias("n_words"), _simhash("words").alias("item_print"))
-    targets = hinted(targets.withColumn("block", F.explode(_blocks("item_print"))))
-    near = (
-        marked.withColumn("block", F.explode(_blocks("print")))
-        .join(targets, ["n_words", "block"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc", "item", "start", "n_words", "hashes")
-        .distinct()
-    )
-    total = weights.groupBy("item").agg(F.sum("weight").alias("total"))
+    near = cut.withColumn("hashes", _shingles("words")).join(possible, ["doc", "n_words"])
     held = (
         near.select("doc", "item", "start", "n_words", F.explode(F.array_distinct("hashes")).alias("hash"))
-        .join(hinted(weights.join(total, "item")), ["item", "hash"])
+        .join(weights, ["item", "hash"])
         .groupBy("doc", "item", "start", "n_words")
-        .agg((F.sum("weight") / F.first("total")).alias("similarity"))
+        .agg(share)
         .where(F.col("similarity") >= similarity)
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best")

@@ -120,6 +120,19 @@ def test_leaks_are_found_whatever_their_form(spark):
     assert found[0, 0].similarity == 1 > found[2, 1].similarity >= 0.8
 
 
+def test_items_quoted_in_part_are_found(spark):
+    items, texts = [prose(45, 500 + i) for i in range(80)], []
+    for i, item in enumerate(items):
+        words = item.split()
+        weights = np.cumsum([len("".join(words[k : k + 5])) for k in range(41)])
+        # The shortest beginning with 0.8 of the item's weight, and other text.
+        end = int(np.argmax(weights >= 0.8 * weights[-1])) + 5
+        texts.append(" ".join([*words[:end], prose(40, 700 + i)]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(80)]
+
+
 def test_fingerprints_of_edited_and_next_documents(spark):
     texts = [prose(120, i) for i in range(8)] + ODD
     rows = sorted(fingerprint_edits(documents(spark, texts)).collect())
