@@ -22,6 +22,7 @@ from eventide.llm.packing import pack_documents
 from eventide.llm.pages import extract_pages
 from eventide.llm.personal_data import KINDS, count_kind, find_personal_data, spans_text
 from eventide.llm.quality import score_quality, train_quality
+from eventide.llm.repeated_lines import drop_repeated_lines
 from eventide.llm.repeats import remove_repeats
 
 
@@ -91,6 +92,12 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, train_language_model(docs.where("not held_out")))
 
 
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines that earlier documents have, and sum up what is left of each document."""
+    found = drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Remove 100-byte strings that occur earlier, and sum up what is left of each document."""
     return remove_repeats(documents(spark, folder)).select(
