@@ -19,25 +19,27 @@ RECORD_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
-def _in_range(epoch: Column, most: int, time: Column) -> Column:
-    """The time, or an error that names the value where a timestamp cannot hold it."""
+def _in_range(epoch: Column, most: int, time: Column, strict: bool) -> Column:
+    """The time; where a timestamp cannot hold it, an error that names the value, or NULL if not ``strict``."""
+    if not strict:
+        return F.when(epoch.between(-most, most), time)
     error = F.raise_error(F.concat(F.lit("event time beyond the range of timestamps: "), epoch.cast("string")))
     return F.when(epoch.isNull() | epoch.between(-most, most), time).otherwise(error)
 
 
-def event_time_millis(ms: Column) -> Column:
+def event_time_millis(ms: Column, *, strict: bool = True) -> Column:
     """Epoch milliseconds to a timestamp (millisecond precision kept)."""
-    return _in_range(ms, MAX_EPOCH_SECONDS * 1000, F.timestamp_millis(ms))
+    return _in_range(ms, MAX_EPOCH_SECONDS * 1000, F.timestamp_millis(ms), strict)
 
 
-def event_time_seconds(seconds: Column) -> Column:
+def event_time_seconds(seconds: Column, *, strict: bool = True) -> Column:
     """Epoch seconds to a timestamp."""
-    return _in_range(seconds, MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+    return _in_range(seconds, MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds), strict)
 
 
-def truncated_event_time(ms: Column) -> Column:
+def truncated_event_time(ms: Column, *, strict: bool = True) -> Column:
     """Epoch milliseconds cut to a whole second: ``ms div 1000`` seconds (integer division)."""
-    return event_time_seconds(F.call_function("div", ms, F.lit(1000)))
+    return event_time_seconds(F.call_function("div", ms, F.lit(1000)), strict=strict)
 
 
 def row_time(window_end: Column) -> Column:

@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import activity, chat, custom, events, login, quality, quarantine, replay
+from eventide.plans import activity, chat, corrections, custom, events, login, quality, quarantine, replay, senders
 from eventide.session import use_utc
 from eventide.sources import generators
 from eventide.sources.topics import decoded_records, read_topic, topic_text
@@ -204,6 +204,18 @@ def stream_login_counts(spark: SparkSession, folder: str) -> DataFrame:
     return replay.stream_login_counts(spark, table(folder, "login_records"))
 
 
+@_utc
+def login_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The running login total of each name: new totals replace deleted old ones."""
+    return replays.login_running_totals(spark, table(folder, "login_feed"))
+
+
+@_utc
+def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Login records of a name that are at most ten seconds apart, once their session has closed."""
+    return replays.login_sessions(spark, table(folder, "login_records"))
+
+
 @_utc
 def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events as the ingest stream appends them: no record is dropped as late."""
@@ -257,6 +269,24 @@ def active_users(spark: SparkSession, folder: str) -> DataFrame:
     return activity.active_users(spark, table(folder, "chat_feed"), table(folder, "event_feed"))
 
 
+@_utc
+def chat_sender_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat messages with the tag of the sender's latest earlier business event."""
+    return senders.chat_sender_tags(spark, table(folder, "chat_feed"), table(folder, "event_feed"))
+
+
+@_utc
+def chat_floods(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which a user sends at least five messages within ten seconds."""
+    return senders.chat_floods(spark, table(folder, "chat_feed"))
+
+
+@_utc
+def event_rollup_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Full rows of the windows from which the streaming rollup dropped late records."""
+    return corrections.event_rollup_corrections(spark, table(folder, "event_feed"))
+
+
 # Data-quality reports
 
 

@@ -31,9 +31,9 @@ def decoded_chat(spark: SparkSession, chat_feed: str, *, on_error: str = "drop")
     return chat_records(spark, chat_feed, on_error=on_error).drop("timestamp")
 
 
-def with_chat_time(msgs: DataFrame) -> DataFrame:
+def with_chat_time(msgs: DataFrame, *, strict: bool = True) -> DataFrame:
     """Add ``event_time`` from ``send_time`` (epoch milliseconds)."""
-    return msgs.withColumn("event_time", event_time_millis(F.col("send_time")))
+    return msgs.withColumn("event_time", event_time_millis(F.col("send_time"), strict=strict))
 
 
 def count_by_user(msgs: DataFrame, *, size: str = WINDOW, tz: str | None = None) -> DataFrame:

@@ -62,9 +62,9 @@ def decode_event_nullable(spark: SparkSession, event_feed: str) -> DataFrame:
     return ev.select("partition", "offset", "biz_tag", "uid", "event", "tag", "create_time")
 
 
-def with_event_table_time(events: DataFrame) -> DataFrame:
+def with_event_table_time(events: DataFrame, *, strict: bool = True) -> DataFrame:
     """Add the table's event time ``ts``: ``create_time div 1000`` as whole seconds."""
-    return events.withColumn("ts", truncated_event_time(F.col("create_time")))
+    return events.withColumn("ts", truncated_event_time(F.col("create_time"), strict=strict))
 
 
 EVENT_TABLE_COLUMNS = ("partition", "offset", "biz_tag", "uid", "event", "tag", "create_time", "ts")

@@ -38,9 +38,9 @@ def decode_login_lines(spark: SparkSession, login_feed: str) -> DataFrame:
     return login_line_records(spark, login_feed).select("partition", "offset", "name", "epoch_s", "n")
 
 
-def with_login_time(lines: DataFrame) -> DataFrame:
+def with_login_time(lines: DataFrame, *, strict: bool = True) -> DataFrame:
     """Add ``event_time`` from the seconds field."""
-    return lines.withColumn("event_time", event_time_seconds(F.col("epoch_s")))
+    return lines.withColumn("event_time", event_time_seconds(F.col("epoch_s"), strict=strict))
 
 
 def total_logins(lines: DataFrame, order: Sequence[str] = ARRIVAL, *, size: str = WINDOW) -> DataFrame:
@@ -71,7 +71,8 @@ def good_login_records(records: DataFrame) -> DataFrame:
 def register_login_table(records: DataFrame, name: str = "login_records", *, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Expose login records as a table with ``event_time`` (from ``login_time``) as its
     time attribute; a streaming table gets its watermark."""
-    timed = good_login_records(records).withColumn("event_time", event_time_millis(F.col("login_time")))
+    timed = good_login_records(records)
+    timed = timed.withColumn("event_time", event_time_millis(F.col("login_time"), strict=not timed.isStreaming))
     if timed.isStreaming:
         timed = timed.withWatermark("event_time", delay)
     timed.createOrReplaceTempView(name)

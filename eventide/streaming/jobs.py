@@ -8,7 +8,8 @@ Windowed jobs run in two queries (see ``eventide.streaming.ontime``): the on-tim
 decides lateness record by record, then the windowed aggregate streams the on-time
 records with an ordinary watermark and emits each window once, when it closes
 (append mode).  The aggregate de-duplicates records on (partition, offset, window);
-that state is evicted with the window, so it stays bounded.
+that state is evicted with the window, so it stays bounded.  Copies of a record are removed before
+it is decoded, however late they come (see ``eventide.operators.copies``).
 
 Text and table outputs written from ``foreachBatch`` go to one folder per micro-batch
 (``batch=<id>``), overwritten when a batch is replayed after a failure, so every line is
@@ -23,21 +24,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.labels import message_type_label
 from eventide.functions.render import chat_type_line, chat_user_line, login_line
+from eventide.functions.timefmt import event_time_millis
+from eventide.operators.copies import first_deliveries
 from eventide.operators.decode import decode_chat, decode_event, decode_login_lines
 from eventide.operators.windows import first_by, tumble
 from eventide.plans import chat, events, login, quarantine
 from eventide.schemas import ARRIVAL, RECORD_ORDER, ROLLUP_COLUMNS
-from eventide.session import file_system
 from eventide.sinks.jdbc import JdbcTarget, write_batch_once
 from eventide.sinks.shards import write_shards_to_tables
 from eventide.sinks.text import (
@@ -52,9 +51,6 @@ from eventide.sources.topics import topic_text
 from eventide.streaming.ontime import OnTimeStage
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
-# How far apart in broker time a record and its copy may arrive; also how far a topic
-# partition may lag behind the newest record.
-COPIES_WITHIN = "1 day"
 # The database sink flushes its batches every second.
 DATABASE_TRIGGER = {"processingTime": "1 second"}
 
@@ -81,7 +77,8 @@ def _settle(q: StreamingQuery, trigger: dict) -> None:
         q.awaitTermination()
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict, *, sink: Callable | None = None, **opts) -> StreamingQuery:
+def start_query(df: DataFrame, checkpoint: str, trigger: dict, *, sink: Callable | None = None, **opts) -> StreamingQuery:
+    """Start writing a stream, with ``sink`` (a function of each micro-batch and its id) or in a format."""
     w = df.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     if sink is not None:
         return w.foreachBatch(sink).start()
@@ -100,23 +97,23 @@ def start_on_time(
     delay_s: int,
     trigger: dict,
 ) -> tuple[OnTimeStage, StreamingQuery]:
-    """Start the on-time stage.  Topic records delivered again, also in a later micro-batch,
-    are removed first, so that no record is both counted and reported as late."""
-    if "offset" in decoded.columns:
-        timed = decoded.withWatermark("timestamp", COPIES_WITHIN)
-        decoded = timed.dropDuplicatesWithinWatermark(["partition", "offset"])
+    """Start the on-time stage."""
     stage = OnTimeStage(f"{work}/on_time_stage", event_time=event_time, size=size, order=order, delay_s=delay_s)
-    q = _start(decoded, f"{work}/checkpoints/on_time", trigger, sink=stage)
+    q = start_query(decoded, f"{work}/checkpoints/on_time", trigger, sink=stage)
     return stage, q
 
 
 def spread_stream(topic: DataFrame, decode_partitions: int | None) -> DataFrame:
-    """Hash-partition raw topic records by record id before decoding, when asked.
+    """Raw topic records once each, hash-partitioned by record id before decoding when asked.
+
+    Records delivered again, also in a later micro-batch, are removed, so that none is both
+    counted and reported as late.
 
     A source with few partitions (one exported file, a topic with few partitions) decodes
     in few tasks; ``decode_partitions`` spreads each micro-batch over that many tasks.
-    ``None`` keeps the source's partitions (a topic with many partitions needs no shuffle).
+    ``None`` keeps them as the removal of copies leaves them.
     """
+    topic = first_deliveries(topic)
     if not decode_partitions:
         return topic
     return topic.repartition(int(decode_partitions), "partition", "offset")
@@ -140,7 +137,7 @@ def _flatten(agg: DataFrame, keys: list[str]) -> DataFrame:
 
 def decoded_chat_stream(topic: DataFrame, decode_partitions: int | None = None) -> DataFrame:
     msgs = decode_chat(spread_stream(topic, decode_partitions), on_error="drop", keep=ARRIVAL)
-    return chat.with_chat_time(msgs)
+    return chat.with_chat_time(msgs, strict=False)
 
 
 def chat_report_frames(on_time: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -196,7 +193,7 @@ def start_chat_reports(
             df.write.mode("overwrite").parquet(f"{user_table}/batch={batch_id}")
         df.unpersist()
 
-    q1 = _start(users, f"{work}/checkpoints/users", trigger, sink=write_users)
+    q1 = start_query(users, f"{work}/checkpoints/users", trigger, sink=write_users)
     if type_table:
         def write_types(df: DataFrame, batch_id: int) -> None:
             df = df.persist()
@@ -204,9 +201,9 @@ def start_chat_reports(
             df.write.mode("overwrite").parquet(f"{type_table}/batch={batch_id}")
             df.unpersist()
 
-        q2 = _start(types, f"{work}/checkpoints/types", trigger, sink=write_types)
+        q2 = start_query(types, f"{work}/checkpoints/types", trigger, sink=write_types)
     else:
-        q2 = _start(prefixed_lines(types), f"{work}/checkpoints/types", trigger, format="text", path=type_out)
+        q2 = start_query(prefixed_lines(types), f"{work}/checkpoints/types", trigger, format="text", path=type_out)
     return Job([q0, q1, q2], stage)
 
 
@@ -244,7 +241,7 @@ def start_event_rollup(
     ``shard_targets`` rows are routed to shard ``pmod(xxhash64(biz_tag), len)``.
     """
     ev = decode_event(spread_stream(topic, decode_partitions), defaults=False, require_time=True, on_error="drop", keep=ARRIVAL)
-    ev = events.with_event_table_time(ev)
+    ev = events.with_event_table_time(ev, strict=False)
     stage, q0 = start_on_time(ev, work, event_time="ts", size=events.WINDOW, order=ARRIVAL, delay_s=5, trigger=trigger)
     _settle(q0, trigger)
     on_time = stage.on_time_stream(topic.sparkSession, ev.schema, events.WATERMARK_DELAY)
@@ -259,63 +256,29 @@ def start_event_rollup(
         else:
             write_batch_once(df, batch_id, target)
 
-    q1 = _start(inserted, f"{work}/checkpoints/rollup", trigger, sink=write)
+    q1 = start_query(inserted, f"{work}/checkpoints/rollup", trigger, sink=write)
     return Job([q0, q1], stage)
 
 
-def start_event_ingest(topic: DataFrame, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER) -> Job:
-    """Typed events appended to a Parquet table; each record once, also across restarts."""
-    ev = decode_event(topic, defaults=True, require_time=False, on_error="drop", keep=ARRIVAL)
-    ev = ev.withColumn("ts", F.timestamp_millis(F.col("create_time"))).withWatermark("ts", events.WATERMARK_DELAY)
-
+def _append(out: str) -> Callable[[DataFrame, int], None]:
     def write(df: DataFrame, batch_id: int) -> None:
-        append_new_records(df, out, batch_id)
+        df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    return Job([_start(ev, f"{work}/checkpoints/ingest", trigger, sink=write)])
+    return write
 
 
-def _any_of(conditions: list[Column]) -> Column:
-    # Joined in pairs: a chain of thousands of conditions would nest too deeply.
-    while len(conditions) > 1:
-        conditions = [reduce(or_, conditions[i : i + 2]) for i in range(0, len(conditions), 2)]
-    return conditions[0]
-
-
-def append_new_records(df: DataFrame, out: str, batch_id: int, *, keep_timestamp: bool = False) -> None:
-    """Append the records of a micro-batch that earlier batches did not write.
-
-    Copies are found by (partition, offset) among rows of earlier batches.  Each topic
-    partition's smallest offset in this batch is put into the filter as a constant, so
-    Parquet statistics prune the lookup to the recent end of the table.
-    """
-    spark = df.sparkSession
-    batch = df.dropDuplicates().persist()
-    try:
-        # One row for each partition of the topic.
-        lows = batch.groupBy("partition").agg(F.min("offset")).collect()
-        fresh = batch
-        fs, folder = file_system(spark, out)
-        if lows and fs.exists(folder):
-            schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())])
-            earlier = spark.read.schema(schema).parquet(out).filter(F.col("batch") < batch_id)
-            recent = earlier.filter(_any_of([(F.col("partition") == p) & (F.col("offset") >= low) for p, low in lows]))
-            fresh = batch.join(recent.select("partition", "offset"), ["partition", "offset"], "left_anti").select(batch.columns)
-        if not keep_timestamp:
-            fresh = fresh.drop("timestamp")
-        fresh.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-    finally:
-        batch.unpersist()
+def start_event_ingest(topic: DataFrame, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER) -> Job:
+    """Typed events appended to a Parquet table; each record once, also across restarts."""
+    ev = decode_event(first_deliveries(topic), defaults=True, require_time=False, on_error="drop")
+    ev = ev.withColumn("ts", event_time_millis(F.col("create_time"), strict=False)).withWatermark("ts", events.WATERMARK_DELAY)
+    return Job([start_query(ev, f"{work}/checkpoints/ingest", trigger, sink=_append(out))])
 
 
 def start_topic_scan(topic: DataFrame, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER) -> Job:
     """Topic records as text (topic, partition, offset, broker time, key, value) appended
     to a Parquet table, each record once, also across restarts and re-delivered copies."""
-    text = topic_text(topic)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        append_new_records(df, out, batch_id, keep_timestamp=True)
-
-    return Job([_start(text, f"{work}/checkpoints/scan", trigger, sink=write)])
+    text = topic_text(first_deliveries(topic))
+    return Job([start_query(text, f"{work}/checkpoints/scan", trigger, sink=_append(out))])
 
 
 def start_quarantine(topic: DataFrame, kind: str, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER) -> Job:
@@ -330,13 +293,10 @@ def start_quarantine(topic: DataFrame, kind: str, work: str, *, out: str, trigge
         "event_ingest": quarantine.bad_ingest_events,
         "login": quarantine.bad_login_lines,
     }
-    bad = decoders[kind](topic.select("topic", "partition", "offset", "timestamp", "value"))
+    bad = decoders[kind](first_deliveries(topic.select("topic", "partition", "offset", "timestamp", "value")))
     bad = bad.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        append_new_records(df, out, batch_id, keep_timestamp=True)
-
-    return Job([_start(bad, f"{work}/checkpoints/quarantine_{kind}", trigger, sink=write)])
+    return Job([start_query(bad, f"{work}/checkpoints/quarantine_{kind}", trigger, sink=_append(out))])
 
 
 # Login lines and records --------------------------------------------------------------
@@ -353,7 +313,7 @@ def start_login_totals(
 ) -> Job:
     """Login totals per name and 10 s window, as prefixed report lines (3 s delay)."""
     lines = login.with_login_time(
-        decode_login_lines(spread_stream(topic, decode_partitions), on_error="drop", keep=ARRIVAL)
+        decode_login_lines(spread_stream(topic, decode_partitions), on_error="drop", keep=ARRIVAL), strict=False
     )
     stage, q0 = start_on_time(lines, work, event_time="event_time", size=login.WINDOW, order=ARRIVAL, delay_s=3, trigger=trigger)
     _settle(q0, trigger)
@@ -374,7 +334,7 @@ def start_login_totals(
             df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
         df.unpersist()
 
-    return Job([q0, _start(totals, f"{work}/checkpoints/totals", trigger, sink=write)], stage)
+    return Job([q0, start_query(totals, f"{work}/checkpoints/totals", trigger, sink=write)], stage)
 
 
 def start_login_counts(records: DataFrame, work: str, *, out: str, trigger: dict = DEFAULT_TRIGGER, table: str | None = None) -> Job:
@@ -383,7 +343,8 @@ def start_login_counts(records: DataFrame, work: str, *, out: str, trigger: dict
     Each record is written after a banner (21 dashes, a space and the emit time) and
     followed by 22 plus signs.
     """
-    timed = login.good_login_records(records).withColumn("event_time", F.timestamp_millis(F.col("login_time")))
+    timed = login.good_login_records(records)
+    timed = timed.withColumn("event_time", event_time_millis(F.col("login_time"), strict=False))
     stage, q0 = start_on_time(timed, work, event_time="event_time", size=login.WINDOW, order=RECORD_ORDER, delay_s=3, trigger=trigger)
     _settle(q0, trigger)
     on_time = stage.on_time_stream(records.sparkSession, timed.schema, login.WATERMARK_DELAY)
@@ -400,4 +361,4 @@ def start_login_counts(records: DataFrame, work: str, *, out: str, trigger: dict
             df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
         df.unpersist()
 
-    return Job([q0, _start(changelog, f"{work}/checkpoints/counts", trigger, sink=write)], stage)
+    return Job([q0, start_query(changelog, f"{work}/checkpoints/counts", trigger, sink=write)], stage)

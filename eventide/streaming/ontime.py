@@ -13,6 +13,9 @@ time minus the delay) runs in two stages:
   the same delay.  No on-time record is behind Spark's (lagging) watermark, so Spark
   drops nothing more, and a window is emitted once the watermark passes its end.
 
+A record whose time no timestamp can hold has a NULL event time here.  It is neither on time nor late,
+and goes to a folder of its own, so that it can't stop the job.
+
 A micro-batch's on-time records appear all at once, by one rename, after everything else
 is written.  A batch that has appeared is never touched again: when it is replayed after a
 failure, the stage skips it, because the aggregate may have read it already.
@@ -29,6 +32,10 @@ from pyspark.sql import types as T
 from eventide.operators.watermark import replay_watermark
 from eventide.operators.windows import with_window_bounds
 from eventide.session import file_system
+from eventide.streaming.kept import KeptTable
+
+# Stands for a missing event time, and is before any other.
+_NEVER = -(2**62)
 
 
 class OnTimeStage:
@@ -50,7 +57,7 @@ class OnTimeStage:
         self.order = tuple(order)
         self.delay_us = int(delay_s) * 1_000_000
         self.num_slices = num_slices
-        self._maxima_written: list[int] = []
+        self._maxima = KeptTable(self.maxima_path)
 
     @property
     def on_time_path(self) -> str:
@@ -64,31 +71,20 @@ class OnTimeStage:
     def maxima_path(self) -> str:
         return f"{self.path}/maxima"
 
-    def _max_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        # Each batch stores the largest event time up to and including itself, so only
-        # the latest earlier batch is read.
-        fs, root = file_system(spark, self.maxima_path)
-        if not fs.exists(root):
-            return None
-        earlier = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and name[6:].lstrip("-").isdigit() and int(name[6:]) < batch_id:
-                earlier.append(int(name[6:]))
-        if not earlier:
-            return None
-        row = spark.read.parquet(f"{self.maxima_path}/batch={max(earlier)}").first()
-        return None if row is None else row["max_us"]
+    @property
+    def untimed_path(self) -> str:
+        return f"{self.path}/untimed"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fs, published = file_system(spark, f"{self.on_time_path}/batch={batch_id}")
         if fs.exists(published):
             return
-        prev = self._max_before(spark, batch_id)
-        windowed = with_window_bounds(batch.dropDuplicates(), self.event_time, self.size).withColumn(
-            "_event_us", F.unix_micros(F.col(self.event_time))
-        )
+        earlier = self._maxima.before(spark, batch_id)
+        prev = earlier.first()["max_us"] if earlier else None
+        at = F.col(self.event_time)
+        timed = batch.dropDuplicates().withColumn("_at", F.coalesce(at, F.timestamp_seconds(F.lit(0))))
+        windowed = with_window_bounds(timed, "_at", self.size).withColumn("_event_us", F.coalesce(F.unix_micros(at), F.lit(_NEVER)))
         replayed, batch_max = replay_watermark(windowed, "_event_us", self.order, num_slices=self.num_slices)
         if batch_max is None:
             return
@@ -96,27 +92,20 @@ class OnTimeStage:
         marked = replayed.withColumn("watermark", F.timestamp_micros(before - F.lit(self.delay_us))).withColumn(
             "late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
         )
-        marked = marked.drop("_event_us", "max_before")
+        marked = marked.drop("_at", "_event_us", "max_before")
+        untimed = marked.filter(at.isNull()).drop("late", "watermark", "window_start", "window_end")
+        if not untimed.isEmpty():
+            untimed.write.mode("overwrite").parquet(f"{self.untimed_path}/batch={batch_id}")
+        marked = marked.filter(at.isNotNull())
         on_time = marked.filter(~F.col("late")).drop("late", "watermark", "window_start", "window_end")
         marked.filter(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{self.late_path}/batch={batch_id}")
         overall = batch_max if prev is None else max(prev, batch_max)
-        spark.createDataFrame([(overall,)], "max_us long").write.mode("overwrite").parquet(
-            f"{self.maxima_path}/batch={batch_id}"
-        )
+        self._maxima.write(spark.createDataFrame([(overall,)], "max_us long"), batch_id)
         aside = f"{self.path}/unpublished/batch={batch_id}"
         on_time.write.mode("overwrite").parquet(aside)
         fs.mkdirs(published.getParent())
         if not fs.rename(file_system(spark, aside)[1], published):
             raise OSError(f"cannot publish {published}")
-        self._forget_old_maxima(spark, batch_id)
-
-    def _forget_old_maxima(self, spark: SparkSession, batch_id: int) -> None:
-        # Only the last batch can be replayed, so it and the one before it are enough.
-        self._maxima_written.append(batch_id)
-        for old in self._maxima_written[:-2]:
-            fs, path = file_system(spark, f"{self.maxima_path}/batch={old}")
-            fs.delete(path, True)
-        self._maxima_written = self._maxima_written[-2:]
 
     def on_time_stream(self, spark: SparkSession, schema: T.StructType, delay: str) -> DataFrame:
         """The on-time records as a stream, watermarked on the event time."""

@@ -169,3 +169,21 @@ def test_live_runs_of_empty_topics_return_no_rows(spark, work):
     spark.createDataFrame([], TOPIC).write.parquet(feed)
     for run in (replays.ingested_events, replays.scanned_topic, replays.chat_reports, replays.login_totals):
         assert run(spark, feed).count() == 0
+
+
+def test_a_partition_days_behind_loses_nothing(spark, work):
+    day = 86_400_000
+    now = topic_rows(spark, [(0, 0, f"ann:{T0 // 1000 + 1}:1"), (0, 1, f"ann:{T0 // 1000 + 30}:2")], start_ms=T0)
+    # Broker times two days earlier; the second record is on time by its event time, the first is late.
+    behind = topic_rows(spark, [(1, 0, f"ann:{T0 // 1000 + 2}:4"), (1, 1, f"ann:{T0 // 1000 + 31}:8")], start_ms=T0 - 2 * day)
+    end = topic_rows(spark, [(0, 2, f"ann:{T0 // 1000 + 60}:16"), (0, 3, f"ann:{2**62}:1")], start_ms=T0 + 1000)
+    watched, table = os.path.join(work, "in"), os.path.join(work, "totals")
+    for i, step in enumerate([now, behind, end]):
+        step.write.parquet(os.path.join(watched, f"step={i}"))
+        stream = spark.readStream.schema(TOPIC).option("basePath", watched).parquet(watched)
+        job = start_login_totals(stream, work, out=os.path.join(work, "text"), trigger=ONCE, table=table)
+        job.await_all()
+    assert sorted(r.total for r in spark.read.parquet(table).collect()) == [1, 10]
+    assert [r.n for r in job.stage.late_records(spark).collect()] == [4]
+    # A time beyond all timestamps is set aside, and the job goes on.
+    assert [r.epoch_s for r in spark.read.parquet(job.stage.untimed_path).collect()] == [2**62]
