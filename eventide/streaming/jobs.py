@@ -37,6 +37,7 @@ from eventide.operators.decode import decode_chat, decode_event, decode_login_li
 from eventide.operators.windows import first_by, tumble
 from eventide.plans import chat, events, login, quarantine
 from eventide.schemas import ARRIVAL, RECORD_ORDER, ROLLUP_COLUMNS
+from eventide.sinks.delivery import deliver_batch
 from eventide.sinks.jdbc import JdbcTarget, write_batch_once
 from eventide.sinks.shards import write_shards_to_tables
 from eventide.sinks.text import (
@@ -225,6 +226,43 @@ def event_table_stream(topic: DataFrame, name: str = events.TABLE_NAME) -> DataF
     return table
 
 
+def _rolled_events(
+    topic: DataFrame, work: str, trigger: dict, decode_partitions: int | None
+) -> tuple[OnTimeStage, StreamingQuery, DataFrame]:
+    """The on-time stage of the event rollup, its query, and the rollup with ``window_start``."""
+    ev = decode_event(spread_stream(topic, decode_partitions), defaults=False, require_time=True, on_error="drop", keep=ARRIVAL)
+    ev = events.with_event_table_time(ev, strict=False)
+    stage, q0 = start_on_time(ev, work, event_time="ts", size=events.WINDOW, order=ARRIVAL, delay_s=5, trigger=trigger)
+    _settle(q0, trigger)
+    on_time = stage.on_time_stream(topic.sparkSession, ev.schema, events.WATERMARK_DELAY)
+    records = _windowed(on_time, events.WINDOW, ("partition", "offset"), "ts")
+    rolled = records.groupBy("uid", "window").agg(*events.rollup_aggregates(ARRIVAL))
+    return stage, q0, rolled.withColumn("window_start", F.col("window.start"))
+
+
+def start_event_delivery(
+    topic: DataFrame,
+    work: str,
+    *,
+    target: JdbcTarget,
+    trigger: dict = DATABASE_TRIGGER,
+    decode_partitions: int | None = None,
+    deliver: Callable[[DataFrame, int, JdbcTarget], None] = deliver_batch,
+) -> Job:
+    """The rollup job for a database without transactions (see ``eventide.sinks.delivery``).
+
+    Readers of ``target.table`` see one row for each user and minute, whatever writes fail or come twice.
+    If a batch still fails after its retries, the job stops, and delivers it after a restart.
+    """
+    stage, q0, rolled = _rolled_events(topic, work, trigger, decode_partitions)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        deliver(df, batch_id, target)
+
+    rows = rolled.select("uid", "window_start", "biz_tag", "event", "tag", "create_time", "num")
+    return Job([q0, start_query(rows, f"{work}/checkpoints/delivery", trigger, sink=write)], stage)
+
+
 def start_event_rollup(
     topic: DataFrame,
     work: str,
@@ -240,14 +278,8 @@ def start_event_rollup(
     batches of ``target.batch_size``; each micro-batch is committed once.  With
     ``shard_targets`` rows are routed to shard ``pmod(xxhash64(biz_tag), len)``.
     """
-    ev = decode_event(spread_stream(topic, decode_partitions), defaults=False, require_time=True, on_error="drop", keep=ARRIVAL)
-    ev = events.with_event_table_time(ev, strict=False)
-    stage, q0 = start_on_time(ev, work, event_time="ts", size=events.WINDOW, order=ARRIVAL, delay_s=5, trigger=trigger)
-    _settle(q0, trigger)
-    on_time = stage.on_time_stream(topic.sparkSession, ev.schema, events.WATERMARK_DELAY)
-    records = _windowed(on_time, events.WINDOW, ("partition", "offset"), "ts")
-    rolled = records.groupBy("uid", "window").agg(*events.rollup_aggregates(ARRIVAL)).select(*ROLLUP_COLUMNS)
-    inserted = rolled.toDF(*ROLLUP_COLUMNS)
+    stage, q0, rolled = _rolled_events(topic, work, trigger, decode_partitions)
+    inserted = rolled.select(*ROLLUP_COLUMNS)
 
     def write(df: DataFrame, batch_id: int) -> None:
         if shard_targets:
