@@ -33,7 +33,7 @@ def _beginnings(turns: DataFrame) -> DataFrame:
     rows = turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", F.xxhash64(role, text).alias("a"), F.xxhash64(F.lit("b"), text, role).alias("b"),
         F.octet_length(text).cast("long").alias("bytes"), role, text,
-    )
+    )
     # Turns with one number are put in order of their content.  Equal ones need none.
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
     rows = rows.withColumn("depth", F.row_number().over(order)).drop("turn", "role", "text")
@@ -99,7 +99,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     # Every sequence also begins with the root, which has no turn of its own.
     roots = sequences.select("conv_id", F.expr(ROOT).alias("node"), F.lit(None).cast(kept.schema["parent"].dataType).alias("parent"),
                              F.lit(0).cast("long").alias("bytes"), F.lit(0).cast("long").alias("so_far"), "weight", "total",
-                             F.col("node").alias("end"))
+                             F.col("node").alias("end"))
     kept = saved(kept.unionByName(roots))
     inner = kept.where("node.depth < end.depth").select("node").distinct()
     leaves = sequences.join(inner, "node", "left_anti").select("conv_id", F.lit(1).alias("leaf"))

@@ -7,11 +7,14 @@ none needs padding; batches are made of pieces of one length (``bucket``).
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,39 +23,68 @@ from eventide.llm.batches import pieces, texts_of
 LONGEST = 2048
 END_ID = 1
 
-_ENCODERS: dict[str, WordCodes] = {}
+_ENCODERS: dict[str, TextCodes] = {}
 
+#: What a tokenizer file has to say for its texts to be cut here: NFC and lower case, then a pattern, then bytes.
+_CUT_BY_PATTERN = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
 
-class WordCodes:
-    """Token ids (little-endian, 4 bytes each) by word, for tokenizers that split at spaces.
 
-    Only distinct words are tokenized; all are forgotten when there are too many to keep.
+def cutting_pattern(path: str) -> str | None:
+    """The pattern of a tokenizer's words, if it tokenizes what the pattern finds in lower-case text, word by word."""
+    with open(path, encoding="utf-8") as file:
+        about = json.load(file)
+    normal, cut = (about.get(part) or {} for part in ("normalizer", "pre_tokenizer"))
+    normal, cut = normal.get("normalizers", []), cut.get("pretokenizers", [])
+    if ([x["type"] for x in normal], [x["type"] for x in cut]) != _CUT_BY_PATTERN or about["post_processor"] or about["added_tokens"]:
+        return None
+    spaces, (words, into_bytes) = normal[1], cut
+    plain = spaces["pattern"] == {"Regex": r"\s+"} and spaces["content"] == " " and words["behavior"] == "Removed" and words["invert"]
+    return words["pattern"].get("Regex") if plain and not (into_bytes["use_regex"] or into_bytes["add_prefix_space"]) else None
+
+
+class TextCodes:
+    """Token ids (little-endian, 4 bytes each) of texts, exactly as the tokenizer gives them.
+
+    Where the tokenizer allows it, only distinct words are tokenized.  Words are forgotten if they don't
+    occur for long: once ``most`` are known, the others are those known before, and so on.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, most: int = 200_000):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
+        self.tokenizer, self.most, self.known, self.older = Tokenizer.from_file(path), most, {}, {}
+        pattern = cutting_pattern(path)
+        self.words = regex.compile(pattern) if pattern else None
+        if pattern:
+            self.tokenizer.normalizer = normalizers.Sequence([])
+            self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(texts), 10_000):
+            for found in self.tokenizer.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if not self.words:
+            return list(self._tokenize(texts))
+        # The tokenizer has one lower-case sigma, also at the end of a word.
+        texts = [unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower() for text in texts]
+        split = list(map(self.words.findall, texts))
+        if len(self.known) > self.most:
+            self.known, self.older = {}, self.known
         new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > self.most:
-            self.known = {}
-            new = set().union(*split)
-        new = list(new)
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        again = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        new = list(new - again)
+        self.known.update(zip(new, self._tokenize(new)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def encoder(path: str) -> WordCodes:
+def encoder(path: str) -> TextCodes:
     """The encoder of this Python process for a tokenizer file."""
     if path not in _ENCODERS:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _ENCODERS[path] = WordCodes(path)
+        _ENCODERS[path] = TextCodes(path)
     return _ENCODERS[path]
 
 
@@ -99,5 +131,3 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = LONGEST, key:
             F.lit(0).cast("long").alias("offset"),
         )
     )
-
-

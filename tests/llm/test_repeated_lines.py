@@ -15,7 +15,7 @@ from tests.llm.rows import ODD, documents, prose
 LINES = [
     "a common licence line", "A Common LICENCE line  ", "\ta common licence line\r", "short", "ten chars.", " nine chr ",
     "", "É accents keep their case", "é accents keep their case", " a common licence line", "x" * 5000,
-]
+]
 
 
 def by_hand(rows):

@@ -6,10 +6,11 @@ import os
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm.packing import binary_pieces, pack_documents
+from eventide.llm.packing import TextCodes, binary_pieces, pack_documents
 from eventide.llm.pages import align, extract_pages, page_blocks, skeleton
 from eventide.llm.personal_data import Bootstrap, find_personal_data, redact_documents, spans_text
 from tests.llm.rows import ODD, documents, prose
@@ -113,3 +114,15 @@ def test_pieces_join_to_the_documents_tokens(spark):
         assert [r.length for r in own] == binary_pieces(len(ids), 256).tolist()
     assert len({r.sequence_id for r in rows}) == len(rows)
     assert all(r.length.bit_count() == 1 and r.offset == 0 for r in rows)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_are_those_of_the_tokenizer(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain, codes = Tokenizer.from_file(path), TextCodes(path, most=50)
+    texts = ["", " It's 12.5% OFF\u00a0now!!\n\n", "\u03a3\u03a3 e\u0301 \u0130x \x1c_a\x85b", "\u4f60\u597d, don't...", "\U0001f600 ok"]
+    texts += [prose(30, seed) for seed in range(40)] + texts
+    for start in range(0, len(texts), 7):
+        part = texts[start : start + 7]
+        want = [encoded.ids for encoded in plain.encode_batch(part, add_special_tokens=False)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in codes.encode(part)] == want
