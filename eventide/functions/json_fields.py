@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 # A comma, then only white space, then the closing brace at the end of the text.
 _TRAILING_COMMA = r",\s*\}\s*$"
+# A field that no payload has.  Its object is put after the payload, and shows that all before it was read.
+_END = "end of payload"
 # JSON white space, trimmed before checking that the text is one object.
 _JSON_SPACE = " \n\r\t"
 
@@ -35,18 +37,18 @@ def looks_like_object(text: Column) -> Column:
 def json_object_fields(text: Column, fields: Iterable[str]) -> Column:
     """Parse ``text`` as JSON objects into ``array<struct<field: string, ...>>``.
 
-    The text is read as what stands between the brackets of a JSON array, so text after an
-    object is noticed: it makes more than one element, or none.  Returns NULL for NULL text
-    and for text that is not JSON.
+    The text is read as the first part of a JSON array that ends with an object of its own, so
+    text after the payload is noticed: it makes more than two elements, or the last one is missing.
+    Returns NULL for NULL text and for text that is not JSON.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, _END)]))
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), strip_trailing_comma(text), F.lit("]")), schema, options)
+    return F.from_json(F.concat(F.lit("["), strip_trailing_comma(text), F.lit(f',{{"{_END}":0}}]')), schema, options)
 
 
 def parsed_ok(text: Column, parsed: Column) -> Column:
     """True when ``text`` is a single JSON object that parsed without error."""
-    return text.isNotNull() & parsed.isNotNull() & (F.size(parsed) == 1) & looks_like_object(text)
+    return text.isNotNull() & parsed.isNotNull() & (F.size(parsed) == 2) & F.get(parsed, 1)[_END].isNotNull() & looks_like_object(text)
 
 
 def is_json_boolean(text: Column, field: str) -> Column:

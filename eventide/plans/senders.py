@@ -28,7 +28,7 @@ def tag_senders(messages: DataFrame, events: DataFrame) -> DataFrame:
     tagged = events.where("tag IS NOT NULL AND create_time IS NOT NULL AND uid != 0").select(
         F.col("uid").alias("user_id"), F.col("create_time").alias("at"), F.lit(0).alias("kind"), *ARRIVAL,
         F.struct("tag", F.col("create_time").alias("tag_time")).alias("carried"),
-    )
+    )
     sent = messages.where("user_id != 0").select(
         "user_id", F.col("send_time").alias("at"), F.lit(1).alias("kind"), *ARRIVAL, "msg_type"
     )
@@ -77,7 +77,7 @@ def find_floods(messages: DataFrame, least: int = BURST_MESSAGES, *, stretch_ms:
     pieces = pieces.withColumn("fresh", fresh.cast("int")).withColumn("flood", F.sum("fresh").over(user))
     return pieces.groupBy("user_id", "flood").agg(
         F.min("first").alias("first_time"), F.max("last").alias("last_time"), F.sum("n").alias("messages"), F.max("peak").alias("peak")
-    ).drop("flood")
+    ).drop("flood")
 
 
 def chat_floods(spark: SparkSession, chat_feed: str, least: int = BURST_MESSAGES) -> DataFrame:

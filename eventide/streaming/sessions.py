@@ -77,7 +77,7 @@ def merge_sessions(
     rows = marked.groupBy("slice", "name", "row").agg(
         F.min(order).alias("order"), F.min("mark").alias("mark"), F.min("at").alias("first"), F.max("at").alias("last"),
         F.count("*").alias("records"), F.count("num").alias("cnt"),
-    )
+    )
     rows = rows.drop("slice", "row")
     if open_before is not None:
         rows = rows.unionByName(open_before.withColumn("mark", F.lit(-END)), allowMissingColumns=True)

@@ -21,7 +21,10 @@ EVENT_CASES = [
     ('{"uid":true}', 1, None),
     ('{\n  "uid":2,\n  "tag":"b",\n}', 2, "b"),
 ]
-BAD_EVENTS = ['{"uid":"x"}', "oops", '{"uid":3000000000}', "[]", "null", '{"uid":1', '{"uid":1} junk', None]
+BAD_EVENTS = [
+    '{"uid":"x"}', "oops", '{"uid":3000000000}', "[]", "null", '{"uid":1', '{"uid":1} junk', None,
+    '{"uid":1}]}', '{"uid":1}}', '{"uid":1}] [{"uid":2}', '{"uid":1},{"uid":2}', '{"uid":1}],"x":[{}',
+]
 
 
 def test_event_defaults(spark):
