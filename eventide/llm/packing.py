@@ -7,16 +7,14 @@ none needs padding; batches are made of pieces of one length (``bucket``).
 
 from __future__ import annotations
 
-import json
 import os
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventide.llm.batches import pieces, texts_of
 
@@ -25,39 +23,25 @@ END_ID = 1
 
 _ENCODERS: dict[str, TextCodes] = {}
 
-#: What a tokenizer file has to say for its texts to be cut here: NFC and lower case, then a pattern, then bytes.
-_CUT_BY_PATTERN = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
-
-
-def cutting_pattern(path: str) -> str | None:
-    """The pattern of a tokenizer's words, if it tokenizes what the pattern finds in lower-case text, word by word."""
-    with open(path, encoding="utf-8") as file:
-        about = json.load(file)
-    normal, cut = (about.get(part) or {} for part in ("normalizer", "pre_tokenizer"))
-    normal, cut = normal.get("normalizers", []), cut.get("pretokenizers", [])
-    if ([x["type"] for x in normal], [x["type"] for x in cut]) != _CUT_BY_PATTERN or about["post_processor"] or about["added_tokens"]:
-        return None
-    spaces, (words, into_bytes) = normal[1], cut
-    plain = spaces["pattern"] == {"Regex": r"\s+"} and spaces["content"] == " " and words["behavior"] == "Removed" and words["invert"]
-    return words["pattern"].get("Regex") if plain and not (into_bytes["use_regex"] or into_bytes["add_prefix_space"]) else None
-
 
 class TextCodes:
     """Token ids (little-endian, 4 bytes each) of texts, exactly as the tokenizer gives them.
 
-    Where the tokenizer allows it, only distinct words are tokenized.  Words are forgotten if they don't
-    occur for long: once ``most`` are known, the others are those known before, and so on.
+    If the tokenizer drops spaces between words, only distinct words are tokenized, in lower case if it
+    takes no notice of case.  Otherwise texts are tokenized whole.  Once ``most`` words are known, those
+    that have not occurred since the last time this happened are forgotten.
     """
 
-    def __init__(self, path: str, most: int = 200_000):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
+    def __init__(self, path: str, most: int = 300_000):
         self.tokenizer, self.most, self.known, self.older = Tokenizer.from_file(path), most, {}, {}
-        pattern = cutting_pattern(path)
-        self.words = regex.compile(pattern) if pattern else None
-        if pattern:
-            self.tokenizer.normalizer = normalizers.Sequence([])
-            self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.by_word = self._ids("One two.\nTHREE") == self._ids("One") + self._ids("two.") + self._ids("THREE")
+        self.by_word &= self._ids("a b") != self._ids("ab")
+        self.any_case = self._ids("THREE \u00c9A") == self._ids("three \u00e9a")
+        # Tokens that stand for themselves, like marks of the end of a text, may hold spaces and have a case.
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 10_000):
@@ -65,11 +49,12 @@ class TextCodes:
                 yield np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.words:
+        if not self.by_word or any(mark in text for mark in self.marks for text in texts):
             return list(self._tokenize(texts))
-        # The tokenizer has one lower-case sigma, also at the end of a word.
-        texts = [unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower() for text in texts]
-        split = list(map(self.words.findall, texts))
+        if self.any_case:
+            # At the end of a word, this sigma has another lower case here than in tokenizers.
+            texts = [text.replace("\u03a3", "\u03c3").lower() for text in texts]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > self.most:
             self.known, self.older = {}, self.known
         new = set().union(*split).difference(self.known)

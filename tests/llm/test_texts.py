@@ -120,8 +120,9 @@ def test_pieces_join_to_the_documents_tokens(spark):
 def test_ids_are_those_of_the_tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain, codes = Tokenizer.from_file(path), TextCodes(path, most=50)
+    assert (codes.by_word) == name.startswith("word")
     texts = ["", " It's 12.5% OFF\u00a0now!!\n\n", "\u03a3\u03a3 e\u0301 \u0130x \x1c_a\x85b", "\u4f60\u597d, don't...", "\U0001f600 ok"]
-    texts += [prose(30, seed) for seed in range(40)] + texts
+    texts += [prose(30, seed) for seed in range(40)] + texts + [*plain.get_added_tokens_decoder().values()][0].content.split("\n")
     for start in range(0, len(texts), 7):
         part = texts[start : start + 7]
         want = [encoded.ids for encoded in plain.encode_batch(part, add_special_tokens=False)]
