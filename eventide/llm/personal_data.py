@@ -31,6 +31,8 @@ PATTERNS = {
 #: A word of letters, digits and joining marks with four digits or more.
 IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z_.:/-]{0,20}[0-9])[A-Za-z0-9](?:[A-Za-z0-9_.:/-]{2,62}[A-Za-z0-9])(?![A-Za-z0-9])"
 
+#: Matches that are placed together.
+GROUP = 200
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -75,12 +77,13 @@ def _valid(kind: str, value: Column) -> Column:
 def _located(df: DataFrame, text: str, pattern: str, to: str) -> DataFrame:
     """Add all matches of a pattern, left to right, as ``SPANS`` in code points.
 
-    A match starts where the text before it ends: after the earlier matches and the gaps between.
+    A match starts where the text before it ends: after the earlier matches and the gaps between.  They
+    are placed group by group, as a list is copied each time it gets longer.
     """
     df = df.withColumn("_found", F.regexp_extract_all(text, F.lit(pattern), 0))
     gaps = F.when(F.size("_found") > 0, F.split(text, pattern, -1))
     df = df.withColumn("_parts", F.arrays_zip(gaps.alias("gap"), F.col("_found").alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    none = F.array().cast(SPANS)
 
     def place(done: Column, part: Column) -> Column:
         begin = done["at"] + F.length(part["gap"])
@@ -89,8 +92,14 @@ def _located(df: DataFrame, text: str, pattern: str, to: str) -> DataFrame:
         spans = F.when(part["value"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span))
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    placed = F.when(F.size("_found") > 0, F.aggregate("_parts", start, place)["spans"])
-    return df.withColumn(to, F.coalesce(placed, F.array().cast(SPANS))).drop("_found", "_parts")
+    def place_group(done: Column, i: Column) -> Column:
+        start = F.struct(F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0)).alias("at"), none.alias("spans"))
+        return F.array_append(done, F.aggregate(F.slice("_parts", i * GROUP + 1, F.lit(GROUP)), start, place))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size("_parts") - 1) / GROUP).cast("int"))
+    groups = F.aggregate(numbers, F.array().cast(f"array<struct<at:int,spans:{SPANS}>>"), place_group)
+    placed = F.when(F.size("_found") > 0, F.flatten(groups["spans"]))
+    return df.withColumn(to, F.coalesce(placed, none)).drop("_found", "_parts")
 
 
 def _kept(kind: str) -> Column:
