@@ -161,12 +161,12 @@ def generated_login_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 @_utc
 def stream_chat_user_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_chat_user_counts(spark, table(folder, "chat_feed"))
+    return replays.chat_user_counts(spark, table(folder, "chat_feed"))
 
 
 @_utc
 def stream_chat_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_chat_type_counts(spark, table(folder, "chat_feed"))
+    return replays.chat_type_counts(spark, table(folder, "chat_feed"))
 
 
 @_utc
@@ -201,7 +201,7 @@ def stream_login_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 @_utc
 def stream_login_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_login_counts(spark, table(folder, "login_records"))
+    return replays.login_counts(spark, table(folder, "login_records"))
 
 
 @_utc
@@ -224,7 +224,8 @@ def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 @_utc
 def stream_json_table(spark: SparkSession, folder: str) -> DataFrame:
-    return event_table(spark, folder)
+    """The declared event table as a live job writes it; ``msg_event`` streams it to SQL."""
+    return replays.event_table(spark, table(folder, "event_feed"))
 
 
 @_utc

@@ -85,6 +85,10 @@ def event_table(spark: SparkSession, event_feed: str, *, with_arrival: bool = Fa
 EVENT_TABLE_WATERMARK_SQL = "SELECT * FROM {source} WATERMARK ts DELAY OF INTERVAL 5 SECONDS"
 
 
+# The same over a catalog table that a streaming job fills, read as a stream.
+EVENT_STREAM_SQL = "SELECT * FROM STREAM {table} WATERMARK ts DELAY OF INTERVAL 5 SECONDS"
+
+
 def watermark_by_sql(spark: SparkSession, source: str, name: str = TABLE_NAME) -> DataFrame:
     """Declare the event table's watermark with SQL over a registered (streaming) view."""
     df = spark.sql(EVENT_TABLE_WATERMARK_SQL.format(source=source))

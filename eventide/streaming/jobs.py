@@ -177,7 +177,8 @@ def start_chat_reports(
     """The chat job: one decoded stream feeds the per-user and per-type reports.
 
     The user report is written framed by banners (17 dashes and the emit time); the type
-    report as plain lines.  ``*_table`` also appends the report rows to Parquet folders.
+    report as plain lines.  In each text file, lines are in order of window end.  ``*_table``
+    also appends the report rows to Parquet folders.
     """
     decoded = decoded_chat_stream(topic, decode_partitions)
     stage, q0 = start_on_time(
@@ -187,24 +188,19 @@ def start_chat_reports(
     on_time = stage.on_time_stream(topic.sparkSession, decoded.schema, "0 seconds")
     users, types = chat_report_frames(on_time)
 
-    def write_users(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        banner_framed(df, "line", dashes=USER_BANNER_DASHES).write.mode("overwrite").text(f"{user_out}/batch={batch_id}")
-        if user_table:
-            df.write.mode("overwrite").parquet(f"{user_table}/batch={batch_id}")
-        df.unpersist()
-
-    q1 = start_query(users, f"{work}/checkpoints/users", trigger, sink=write_users)
-    if type_table:
-        def write_types(df: DataFrame, batch_id: int) -> None:
+    def report(frame: Callable[[DataFrame], DataFrame], out: str, table: str | None) -> Callable[[DataFrame, int], None]:
+        def write(df: DataFrame, batch_id: int) -> None:
             df = df.persist()
-            prefixed_lines(df).write.mode("overwrite").text(f"{type_out}/batch={batch_id}")
-            df.write.mode("overwrite").parquet(f"{type_table}/batch={batch_id}")
+            frame(df.sortWithinPartitions("window_end")).write.mode("overwrite").text(f"{out}/batch={batch_id}")
+            if table:
+                df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
             df.unpersist()
 
-        q2 = start_query(types, f"{work}/checkpoints/types", trigger, sink=write_types)
-    else:
-        q2 = start_query(prefixed_lines(types), f"{work}/checkpoints/types", trigger, format="text", path=type_out)
+        return write
+
+    framed = report(lambda df: banner_framed(df, "line", dashes=USER_BANNER_DASHES), user_out, user_table)
+    q1 = start_query(users, f"{work}/checkpoints/users", trigger, sink=framed)
+    q2 = start_query(types, f"{work}/checkpoints/types", trigger, sink=report(prefixed_lines, type_out, type_table))
     return Job([q0, q1, q2], stage)
 
 
@@ -226,6 +222,18 @@ def event_table_stream(topic: DataFrame, name: str = events.TABLE_NAME) -> DataF
     return table
 
 
+def start_event_table(topic: DataFrame, work: str, *, table: str = events.TABLE_NAME, trigger: dict = DEFAULT_TRIGGER) -> Job:
+    """The declared event table, written continuously to the catalog table ``table``.
+
+    Each record is appended once, also across restarts.  The files are kept in ``work``.  SQL reads the table
+    by name, as it is or as a stream (see ``events.EVENT_STREAM_SQL``), while it grows.
+    """
+    ev = decode_event(first_deliveries(topic), defaults=False, require_time=True, on_error="drop", keep=ARRIVAL)
+    ev = events.with_event_table_time(ev, strict=False).select(*events.EVENT_TABLE_COLUMNS, "timestamp")
+    writer = ev.writeStream.option("checkpointLocation", f"{work}/checkpoints/table").trigger(**trigger)
+    return Job([writer.option("path", f"{work}/{table}").toTable(table, format="parquet")])
+
+
 def _rolled_events(
     topic: DataFrame, work: str, trigger: dict, decode_partitions: int | None
 ) -> tuple[OnTimeStage, StreamingQuery, DataFrame]:
