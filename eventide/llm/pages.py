@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from one template.  Each page's tree of block elements is aligned with a
-reference page of its host by simple tree matching; the text of every aligned node is compared
-over all pages of the host.  Nodes that always say the same are part of the template, nodes whose
+reference page of its host by simple tree matching; the text of every aligned node is counted
+over all pages of the host.  What most pages say at a node is part of the template, nodes whose
 text varies are slots for content.  Menus, adverts and other blocks that their markup names as
 such are never content, though their text may vary.
 """
@@ -22,8 +22,12 @@ from pyspark.sql import types as T
 
 from eventide.llm.batches import hinted, pieces, texts_of, with_columns
 
-#: A node counts as template text if so many different pages of a host agree on it.
+#: A text is part of the template if about so many pages of a host that differ elsewhere say it at one node,
+#: and at least this share of all its pages.
 AGREEING_PAGES = 8
+AGREEING_SHARE = 0.5
+#: Elements nested deeper than this count as one node when pages are aligned.
+DEPTH = 100
 
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
@@ -47,8 +51,9 @@ ENDS_P = set(
     "h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
 
+# A tag that another one interrupts is no tag.  Possessive parts never search again, so time grows with length.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>]++)*+)>", re.DOTALL
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -70,7 +75,7 @@ def page_blocks(source: str) -> list[Block]:
         words.clear()
         if text:
             _, _, beside, inside = open_tags[-1] if open_tags else ("", "", False, False)
-            blocks.append((tuple(t[1] for t in open_tags), beside, inside, text))
+            blocks.append((tuple(t[1] for t in open_tags[:DEPTH]), beside, inside, text))
 
     def close(tags: set[str]) -> None:
         if open_tags and open_tags[-1][0] in tags:
@@ -164,26 +169,46 @@ def _slots(source: str, reference: str) -> list[tuple[str, str]]:
     return [(to.get(path, f"+{path}"), text) for path, text in _candidates(blocks)]
 
 
-def extract_pages(pages: DataFrame, agreeing: int = AGREEING_PAGES) -> DataFrame:
+def _by_slot(source: str, reference: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
+    """The content candidates, and for each node a hash of it and of all that the page says there."""
+    found = _slots(source, reference)
+    texts: dict[str, list[str]] = {}
+    for slot, text in found:
+        texts.setdefault(slot, [slot]).append(text)
+    return found, {slot: xxhash.xxh3_64_intdigest("\n".join(said)) >> 1 for slot, said in texts.items()}
+
+
+def _unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def extract_pages(pages: DataFrame, agreeing: int = AGREEING_PAGES, share: float = AGREEING_SHARE) -> DataFrame:
     """Append ``text`` and ``n_chars`` (its code points) to pages with ``page_id``, ``url`` and ``html``.
 
-    Blocks come in page order, one to a line.  A node is dropped as template text if about
-    ``agreeing`` or more pages of the host that differ elsewhere all have the same text there, so
-    copies of one page don't empty each other.  NULL or empty pages give an empty text; pages
-    without a host share one template.  Input columns named like the new ones are replaced.
+    Blocks come in page order, one to a line.  What a page says at a node is dropped as template text if
+    at least ``share`` of the host's pages say just that there, about ``agreeing`` or more of which differ
+    elsewhere; so copies of one page don't empty each other, and odd pages don't hide the template.
+    NULL or empty pages give an empty text; pages without a host share one template; repeated rows give
+    equal texts.  Long pages are read whole, in time that grows with their length.  Input columns named
+    like the new ones are replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    hosted = pages.withColumn("_host", host)
+    at, wrapper, constant = (_unused(pages, name) for name in ("_host", "_reference", "_fixed"))
+    hosted = pages.withColumn(at, host)
+    sources = hosted.select(F.col(at).alias("_host"), "page_id", "html")
 
     def skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "html"):
             found = [skeleton(page_blocks(t)) for t in texts_of(piece, "html")]
             yield pa.RecordBatch.from_arrays([piece.column("_host"), pa.array(found)], names=["_host", "_reference"])
 
-    first = hinted(hosted.groupBy("_host").agg(F.min("page_id").alias("page_id")))
+    first = hinted(sources.groupBy("_host").agg(F.min("page_id").alias("page_id")))
     references = (
-        hosted.select("_host", "page_id", "html")
-        .join(first, ["_host", "page_id"])
+        sources.join(first, ["_host", "page_id"])
         .select("_host", "html")
         .mapInArrow(skeletons, "_host string, _reference string")
         .groupBy("_host")
@@ -196,39 +221,38 @@ def extract_pages(pages: DataFrame, agreeing: int = AGREEING_PAGES) -> DataFrame
             rows = []
             hosts, refs = piece.column("_host").to_pylist(), texts_of(piece, "_reference")
             for host, source, ref in zip(hosts, texts_of(piece, "html"), refs):
-                texts: dict[str, list[str]] = {}
-                for slot, text in _slots(source, ref):
-                    texts.setdefault(slot, []).append(text)
-                hashes = {s: xxhash.xxh3_64_intdigest("\n".join(t)) >> 1 for s, t in texts.items()}
-                total = sum(hashes.values())
-                rows += [(host, slot, h, (total - h) % 2**63) for slot, h in hashes.items()]
-            kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["_host", "slot", "said", "rest"]
-            )
-
+                hashes = _by_slot(source, ref)[1].values()
+                total = sum(hashes)
+                rows += [(host, h, 1 << (total - h) % 2**61 % 63) for h in hashes]
+            columns = list(zip(*rows)) or [[]] * 3
+            kinds = [pa.string(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["_host", "said", "rest"])
+
+    # The rest of each page sets one of 63 bits, so the bits count how many different pages agree, up to about 60.
     fixed = (
-        hosted.select("_host", "html")
+        sources.select("_host", "html")
         .join(references, "_host")
-        .mapInArrow(said, "_host string, slot string, said long, rest long")
-        .groupBy("_host", "slot")
-        .agg(F.min("said").alias("low"), F.max("said").alias("high"), F.approx_count_distinct("rest").alias("rests"))
-        .where(F.col("low") == F.col("high"))
-        .where(F.col("rests") >= agreeing)
+        .mapInArrow(said, "_host string, said long, rest long")
+        .groupBy("_host", "said")
+        .agg(F.count("*").alias("agree"), F.bit_count(F.expr("bit_or(rest)")).alias("rests"))
+        .where(F.col("rests") >= min(agreeing, 40))
+        .join(sources.groupBy("_host").agg(F.count("*").alias("pages")), "_host")
+        .where(F.col("agree") >= share * F.col("pages"))
         .groupBy("_host")
-        .agg(F.concat_ws("\n", F.collect_list("slot")).alias("_fixed"))
+        .agg(F.collect_list("said").alias("_fixed"))
     )
-    wrappers = hinted(references.join(fixed, "_host", "left"))
+    wrappers = hinted(references.join(fixed, "_host", "left")).toDF(at, wrapper, constant)
 
     def extract(piece: pa.RecordBatch) -> list:
         texts = []
-        rows = zip(*(texts_of(piece, c) for c in ("html", "_reference", "_fixed")))
-        for source, ref, constant in rows:
-            dropped = set(constant.split("\n")) if constant else ()
-            texts.append("\n".join(text for slot, text in _slots(source, ref) if slot not in dropped))
+        rows = zip(texts_of(piece, "html"), texts_of(piece, wrapper), piece.column(constant).to_pylist())
+        for source, ref, template in rows:
+            found, hashes = _by_slot(source, ref)
+            shared = set(template or ())
+            dropped = {slot for slot, h in hashes.items() if h in shared}
+            texts.append("\n".join(text for slot, text in found if slot not in dropped))
         return [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
 
-    joined = hosted.join(wrappers, "_host", "left")
+    joined = hosted.join(wrappers, at, "left")
     new = {"text": T.StringType(), "n_chars": T.LongType()}
-    return with_columns(joined, new, extract, "html").drop("_host", "_reference", "_fixed")
+    return with_columns(joined, new, extract, "html").drop(at, wrapper, constant)
