@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,8 +29,9 @@ class TextCodes:
     """Token ids (little-endian, 4 bytes each) of texts, exactly as the tokenizer gives them.
 
     If the tokenizer drops spaces between words, only distinct words are tokenized, in lower case if it
-    takes no notice of case.  Otherwise texts are tokenized whole.  Once ``most`` words are known, those
-    that have not occurred since the last time this happened are forgotten.
+    takes no notice of case, and without the punctuation after them if it splits there.  Otherwise texts are
+    tokenized whole.  Once ``most`` words are known, those that have not occurred since the last time this
+    happened are forgotten.
     """
 
     def __init__(self, path: str, most: int = 300_000):
@@ -39,30 +41,68 @@ class TextCodes:
         self.any_case = self._ids("THREE \u00c9A") == self._ids("three \u00e9a")
         # Tokens that stand for themselves, like marks of the end of a text, may hold spaces and have a case.
         self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = self.tokenizer.get_vocab() if suffix else {}
+        self.lasts = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        self.lasts[[number for token, number in tokens.items() if token.endswith(suffix)]] = True
+        self.closing = "".join(filter(self._splits_before, ".,;:!?"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _splits_before(self, sign: str) -> bool:
+        splitter = self.tokenizer.pre_tokenizer
+        return splitter is not None and [part for part, _ in splitter.pre_tokenize_str(f"one{sign * 2}")] == ["one", sign * 2]
+
     def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 10_000):
             for found in self.tokenizer.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
+    def _tokenize_plain(self, words: list[str]) -> Iterator[bytes]:
+        """Words of letters only, many at a time if the tokenizer marks the last token of each."""
+        if not self.lasts.any():
+            yield from self._tokenize(words)
+            return
+        groups = [words[start : start + 200] for start in range(0, len(words), 200)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            cuts = [0, *(4 * np.flatnonzero(self.lasts[ids]) + 4).tolist()]
+            if len(cuts) != len(group) + 1:
+                # The tokenizer splits some of these words, or leaves them out.
+                yield from self._tokenize(group)
+                continue
+            ids = ids.tobytes()
+            yield from (ids[start:end] for start, end in zip(cuts, cuts[1:]))
+
+    def _learn(self, words: list[str]) -> None:
+        stems = {word: stem for word in words if (stem := word.rstrip(self.closing)) != word and stem.isalpha()}
+        ends = {word[len(stem) :] for word, stem in stems.items()}
+        new = {word for word in words if word not in stems}.union(stems.values(), ends).difference(self.known)
+        plain = [word for word in new if word.isalpha()]
+        self.known.update(zip(plain, self._tokenize_plain(plain)))
+        other = list(new.difference(plain))
+        self.known.update(zip(other, self._tokenize(other)))
+        self.known.update((word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in stems.items())
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word or any(mark in text for mark in self.marks for text in texts):
             return list(self._tokenize(texts))
         if self.any_case:
             # At the end of a word, this sigma has another lower case here than in tokenizers.
             texts = [text.replace("\u03a3", "\u03c3").lower() for text in texts]
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = pc.split_pattern(pa.array([text.replace("\n", " ") for text in texts], pa.large_string()), " ")
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.most:
             self.known, self.older = {}, self.known
-        new = set().union(*split).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update((word, self.older[word]) for word in again)
-        new = list(new - again)
-        self.known.update(zip(new, self._tokenize(new)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = [word for word in words if word not in self.known]
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        self._learn([word for word in new if word not in self.known])
+        found = pa.array([self.known[word] for word in words], pa.large_binary()).take(places.indices)
+        ends = np.frombuffer(found.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        ids = (found.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
 
 def encoder(path: str) -> TextCodes:

@@ -127,3 +127,13 @@ def test_ids_are_those_of_the_tokenizer(name):
         part = texts[start : start + 7]
         want = [encoded.ids for encoded in plain.encode_batch(part, add_special_tokens=False)]
         assert [np.frombuffer(ids, "<u4").tolist() for ids in codes.encode(part)] == want
+
+
+def test_known_words_are_not_tokenized_again_for_the_punctuation_after_them(monkeypatch):
+    codes = TextCodes(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    first = b"".join(codes.encode(["tree", "blue"]))
+    sent, tokenize = [], codes._tokenize
+    monkeypatch.setattr(codes, "_tokenize", lambda texts: sent.extend(texts) or tokenize(texts))
+    ends = b"".join(codes.encode([",", "!"]))
+    assert codes.encode(["tree, blue!"]) == [first[:4] + ends[:4] + first[4:] + ends[4:]]
+    assert sorted(sent) == ["!", ","]
