@@ -11,54 +11,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.plans import quarantine, replay
+from eventide.functions.timefmt import event_time_millis, event_time_seconds, truncated_event_time
+from eventide.operators.decode import decode_chat, decode_event, decode_login_lines
+from eventide.operators.watermark import mark_late
+from eventide.operators.windows import with_window_bounds
+from eventide.plans import chat, events, login, replay
 from eventide.plans.login import login_line_records
+from eventide.schemas import ARRIVAL
 from eventide.sources.tables import read_login_records
 from eventide.sources.topics import read_topic
 
+# Stands for the event time of an undecodable record, and is before any other.
+_NEVER = -(2**62)
 
 
-def _hour():
-    return F.date_trunc("hour", F.col("timestamp")).alias("hour")
-
+def _checked_records(raw: DataFrame, decode: Callable[..., DataFrame], event_time: Column, size: str, delay_s: int) -> DataFrame:
+    """Each record once, with its number of ``rows``, a hash of key and ``payload``, and whether it is ``bad`` or ``late``.
 
-def _late_counts(marked: DataFrame) -> DataFrame:
-    return marked.filter(F.col("late")).groupBy(_hour()).agg(F.count(F.lit(1)).alias("late"))
+    Payloads are shuffled and decoded once; only the few columns that the report needs go on from there.
+    """
+    raw = raw.repartition("partition", "offset").withColumn("payload", F.xxhash64("key", "value"))
+    kept = ("topic", *ARRIVAL, "payload")
+    found = decode(raw, on_error="keep", keep=kept).select(*kept, "bad", F.when(~F.col("bad"), event_time).alias("at"))
+    found = found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("rows"))
+    found = found.withColumn("event_us", F.coalesce(F.unix_micros("at"), F.lit(_NEVER)))
+    found = with_window_bounds(found.withColumn("at", F.coalesce("at", F.timestamp_seconds(F.lit(0)))), "at", size)
+    marked, _ = mark_late(found, "event_us", "window_end", ARRIVAL, delay_s * 1_000_000)
+    return marked.withColumn("late", F.col("late") & ~F.col("bad"))
 
 
 def topic_health(spark: SparkSession, chat_feed: str, event_feed: str, login_feed: str) -> DataFrame:
     """Per (topic, hour): rows, records, copies, repeated_payloads, undecodable, late."""
-    parts = []
+    decode_timed_event = functools.partial(decode_event, defaults=False, require_time=True)
     specs = [
-        (chat_feed, "chat_msg", quarantine.bad_chat, replay.chat_replay),
-        (event_feed, "msg_event", quarantine.bad_events, replay.event_replay),
-        (login_feed, "user_login", quarantine.bad_login_lines, replay.login_replay),
+        (chat_feed, "chat_msg", decode_chat, event_time_millis(F.col("send_time")), chat.WINDOW, replay.CHAT_DELAY_S),
+        (event_feed, "msg_event", decode_timed_event, truncated_event_time(F.col("create_time")), events.WINDOW, replay.EVENT_DELAY_S),
+        (login_feed, "user_login", decode_login_lines, event_time_seconds(F.col("epoch_s")), login.WINDOW, replay.LOGIN_DELAY_S),
     ]
-    for path, topic, bad_fn, replay_fn in specs:
+    parts = []
+    for path, topic, *rules in specs:
         raw = read_topic(spark, path, ("topic", "partition", "offset", "timestamp", "key", "value"))
-        rows = raw.groupBy(_hour()).agg(F.count(F.lit(1)).alias("rows"))
-        distinct = raw.dropDuplicates()
-        records = distinct.groupBy(_hour()).agg(
+        hours = _checked_records(raw, *rules).groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+            F.sum("rows").alias("rows"),
             F.count(F.lit(1)).alias("records"),
-            F.count_distinct(F.xxhash64("key", "value")).alias("payloads"),
+            F.count_distinct("payload").alias("payloads"),
+            F.count_if("bad").alias("undecodable"),
+            F.count_if("late").alias("late"),
         )
-        bad = bad_fn(distinct).groupBy(_hour()).agg(F.count(F.lit(1)).alias("undecodable"))
-        marked, _ = replay_fn(spark, path)
-        late = _late_counts(marked)
-        joined = rows.join(records, "hour", "left").join(bad, "hour", "left").join(late, "hour", "left")
         parts.append(
-            joined.select(
+            hours.select(
                 F.lit(topic).alias("topic"),
                 "hour",
                 "rows",
-                F.coalesce("records", F.lit(0)).alias("records"),
-                (F.col("rows") - F.coalesce("records", F.lit(0))).alias("copies"),
-                (F.coalesce("records", F.lit(0)) - F.coalesce("payloads", F.lit(0))).alias("repeated_payloads"),
-                F.coalesce("undecodable", F.lit(0)).alias("undecodable"),
-                F.coalesce("late", F.lit(0)).alias("late"),
+                "records",
+                (F.col("rows") - F.col("records")).alias("copies"),
+                (F.col("records") - F.col("payloads")).alias("repeated_payloads"),
+                "undecodable",
+                "late",
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -69,6 +69,12 @@ def test_topic_health_adds_up(spark, data_dir):
     assert per_topic["msg_event"].rows == spark.read.parquet(jobs.table(folder, "event_feed")).count()
 
 
+def test_topic_health_decodes_payloads_once(spark, data_dir):
+    # The decoded columns are saved before the counts, so these must not parse anything again.
+    health = jobs.topic_health(spark, _folder(data_dir))
+    assert "from_json" not in health._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_name_variants(spark):
     # Made-up names for the test.
     lines = spark.createDataFrame(

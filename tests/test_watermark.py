@@ -84,3 +84,16 @@ def test_replays_of_empty_topics_return_no_rows(spark, work):
     assert replay.stream_chat_late_rows(spark, path).count() == 0
     assert replay.stream_event_minute_rollup(spark, path).count() == 0
     assert replay.stream_login_totals(spark, path).count() == 0
+
+
+def test_input_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(1000).selectExpr("id AS arr", "id AS ev").mapInArrow(count, "arr long, ev long")
+    replay_watermark(df, "ev", ["arr"], num_slices=4)
+    assert seen.value == 1000
