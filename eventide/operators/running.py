@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,9 +51,12 @@ def running_values(
     ensure_checkpoint_dir(df.sparkSession)
     names = list(values)
     sliced = df.select("*", *(v.of.alias(name) for name, v in values.items()))
-    sliced = sliced.repartitionByRange(num_slices or default_slices(df), *keys, *order)
+    # Cutting by range reads the rows twice, so what they are computed from is not read again.
+    kept = sliced.persist(StorageLevel.DISK_ONLY)
+    sliced = kept.repartitionByRange(num_slices or default_slices(df), *keys, *order)
     # Slice numbers must stay the same for both uses below, also when a task is run again.
     sliced = sliced.withColumn("_slice", F.spark_partition_id()).checkpoint()
+    kept.unpersist()
     here = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumns({name: v.fold(F.col(name)).over(here) for name, v in values.items()})
     ends = local.groupBy("_slice").agg(F.max_by(F.struct(*keys, *names), F.struct(*keys, *order)).alias("_end")).select("_slice", "_end.*")

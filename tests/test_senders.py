@@ -68,3 +68,16 @@ def test_floods_match_brute_force(spark, stretch):
     want = [(user, *f) for user in range(1, 30) for f in floods([t for u, t in rows if u == user], 3)]
     assert (1, 10**9, 10**9 + 13_000, 4, 3) in want
     assert sorted(map(tuple, find_floods(df, 3, stretch_ms=stretch).collect())) == sorted(want)
+
+
+def test_running_values_compute_their_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(1000).selectExpr("id % 7 AS name", "id AS at").mapInArrow(count, "name long, at long")
+    running_values(df, ["name"], ["at"], {"total": running_sum(F.col("at"))}, num_slices=4)
+    assert seen.value == 1000
