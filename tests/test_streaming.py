@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.plans import replay
 from eventide.schemas import LOGIN_RECORD, TOPIC
 from eventide.streaming import replays
-from eventide.streaming.jobs import start_chat_reports, start_login_counts, start_login_totals
+from eventide.streaming.jobs import chat_report_frames, start_chat_reports, start_login_counts, start_login_totals
 from eventide.streaming.ontime import OnTimeStage
 from tests.compare import normal_rows
 from tests.conftest import T0, topic_rows
@@ -187,3 +187,10 @@ def test_a_partition_days_behind_loses_nothing(spark, work):
     assert [r.n for r in job.stage.late_records(spark).collect()] == [4]
     # A time beyond all timestamps is set aside, and the job goes on.
     assert [r.epoch_s for r in spark.read.parquet(job.stage.untimed_path).collect()] == [2**62]
+
+
+def test_chat_reports_keep_no_list_of_records(spark, tmp_path):
+    # Copies are removed before the on-time stage, so the windows hold counts only.
+    on_time = spark.readStream.schema("partition int, offset long, user_id int, msg_type int, event_time timestamp").parquet(str(tmp_path))
+    for frame in chat_report_frames(on_time.withWatermark("event_time", "0 seconds")):
+        assert "Deduplicate" not in frame._jdf.queryExecution().logical().toString()
