@@ -6,8 +6,9 @@ it if they share both words and order.  Documents that share a sketch are aligne
 the shingles that match in order make up enough of all shingles of the two.
 
 First, each group that shares a sketch is aligned with one member.  Where that leaves several classes,
-as among variants of one template, the members are compared by their rarest shingles: two documents
-that are similar enough must share one of these, whatever text the template gives to all.
+as among variants of one template, the members are compared by their edits: the shingles in which each
+differs from the text that most of the group have in common.  Two documents that are similar enough, but
+not both close to that text, must share many of these, so most pairs need no alignment.
 """
 
 from __future__ import annotations
@@ -143,48 +144,76 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The labelled shingles of each document, and how many of the rarest can tell it from all others.
+    """The labelled shingles of each document."""
+    for piece in pieces(batches, "words"):
+        found, counts = _labelled(piece)
+        marks = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(found))
+        yield pa.RecordBatch.from_arrays([piece.column("hub"), piece.column("size"), marks], names=["hub", "size", "marks"])
 
-    Two documents of at least ``SIMILARITY`` share one of the ``short`` rarest shingles of the one with
-    fewer shingles and the ``long`` rarest of the other, in any order of rarity that both follow.
-    """
+
+def _labelled(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    words = piece.column("words").to_pylist()
+    counts = lengths_of(words) // 4
+    found = labelled_shingles(np.frombuffer(b"".join(words), np.uint32).astype(np.uint64), counts)
+    return found.view(np.int64), counts
+
+
+def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The labelled shingles that only the document or only the common text of its group has."""
     for piece in pieces(batches, "words"):
-        words = piece.column("words").to_pylist()
-        counts = lengths_of(words) // 4
-        found = labelled_shingles(np.frombuffer(b"".join(words), np.uint32).astype(np.uint64), counts)
-        shares = {"short": 2 * SIMILARITY / (1 + SIMILARITY), "long": SIMILARITY}
-        rarest = [pa.array(counts - np.ceil(share * counts - 1e-9).astype(np.int64) + 1) for share in shares.values()]
-        marks = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(found.view(np.int64)))
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("id"), piece.column("root"), pa.array(counts), *rarest, marks],
-            names=["id", "root", "n", *shares, "marks"],
-        )
-
-
-def _rare_pairs(words: DataFrame, kind: str) -> DataFrame:
-    """Pairs ``id, hub`` from different classes (``root``) that can be similar enough."""
-    schema = f"id {kind}, root {kind}, n long, short long, long long, marks array<bigint>"
-    marked = saved(words.mapInArrow(_marks, schema))
-    each = marked.select("id", "root", F.explode("marks").alias("mark"))
-    # Shingles that only one class has can't join two; they count as the rarest.
-    joining = each.groupBy("mark").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high"))
-    joining = joining.where("low < high").select("mark", "uses")
-    ranked = each.join(joining, "mark").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("uses", "mark"))).alias("ranked"))
-    ranked = saved(marked.drop("marks").join(ranked, "id"))
-
-    def rarest(share: str, name: str) -> DataFrame:
-        taken = F.greatest(F.col(share) - F.col("n") + F.size("ranked"), F.lit(0)).cast("int")
-        found = ranked.select("id", "root", "n", F.explode(F.slice("ranked", F.lit(1), taken)).alias("x"))
-        return found.select(F.col("x.mark").alias("mark"), F.struct("n", "id").alias(name), F.col("root").alias(f"{name}_root"))
-
-    return (
-        rarest("short", "a")
-        .join(rarest("long", "b"), "mark")
-        .where((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")))
-        .where(F.col("a.n") >= F.col("b.n") * SIMILARITY - 1e-6)
-        .select(F.col("a.id").alias("id"), F.col("b.id").alias("hub"))
-        .distinct()
-    )
+        found, counts = _labelled(piece)
+        texts = zip(np.split(found, np.cumsum(counts)[:-1]), piece.column("common"))
+        edits = [np.setxor1d(own, common.values.to_numpy(), assume_unique=True) for own, common in texts]
+        # Two documents are similar enough only if they differ in at most this share of their shingles.
+        excess = lengths_of(edits) - counts * (1 - SIMILARITY) / (1 + SIMILARITY)
+        columns = [piece.column("hub"), piece.column("id"), pa.array(counts), pa.array(excess), pa.array(edits, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["hub", "id", "n", "excess", "edits"])
+
+
+def _edits_of_groups(groups: DataFrame, words: DataFrame, kind: str) -> DataFrame:
+    """How each document ``id`` of a group ``hub`` differs from what most of the group have in common."""
+    sizes = groups.groupBy("hub").agg(F.count("*").alias("size"))
+    texts = groups.join(sizes, "hub").join(words, "id").select("hub", "size", "id", "words")
+    marks = texts.mapInArrow(_marks, f"hub {kind}, size long, marks array<bigint>")
+    marks = marks.select("hub", "size", F.explode("marks").alias("mark"))
+    common = marks.groupBy("hub", "size", "mark").agg(F.count("*").alias("uses")).where("2 * uses > size")
+    common = common.groupBy("hub").agg(F.collect_list("mark").alias("common"))
+    texts = texts.join(common, "hub", "left").withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
+    return texts.mapInArrow(_edits, f"hub {kind}, id {kind}, n long, excess double, edits array<bigint>")
+
+
+def _pairs_by_edits(edits: DataFrame) -> DataFrame:
+    """Pairs ``id, hub`` of one group, but different classes (``root``), that can be similar enough.
+
+    Two documents differ in the edits that they don't share.  So they must share at least half of the sum of
+    their ``excess``, and one of the rarest edits of each.  Documents of the ``main`` class of a group are
+    only compared with others.
+    """
+    least = edits.groupBy("hub").agg(F.min("excess").alias("least"), F.min(F.expr("if(main, null, excess)")).alias("outer"))
+    edits = saved(edits.join(least.where("outer is not null"), "hub"))
+    each = edits.select("hub", "id", "root", F.explode("edits").alias("mark"))
+    # Edits that only one class has can't join two.
+    joining = each.groupBy("hub", "mark").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high"))
+    joining = joining.where("low < high").select("hub", "mark", "uses")
+    ranked = each.join(joining, ["hub", "mark"]).groupBy("hub", "id")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("uses", "mark"))).alias("ranked"))
+    edits = edits.drop("edits")
+    ranked = edits.join(ranked, ["hub", "id"]).withColumn("size", F.size("ranked"))
+    shared = F.ceil((F.col("excess") + F.expr("if(main, outer, least)")) / 2 - 1e-6)
+    taken = F.greatest(F.col("size") - F.greatest(shared, F.lit(1)) + 1, F.lit(0)).cast("int")
+    ranked = ranked.select("*", F.posexplode(F.slice("ranked", F.lit(1), taken)).alias("place", "x"))
+    ranked = saved(ranked.select("hub", "id", "root", "n", "excess", "main", "x.mark", (F.col("size") - F.col("place")).alias("rest")))
+
+    def other(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).alias(c if c in ("hub", "mark") else f"b_{c}") for c in df.columns])
+
+    apart = "root != b_root and (b_main or id < b_id) and least(n, b_n) >= greatest(n, b_n) * {0} - 1e-6".format(SIMILARITY)
+    pairs = ranked.where("not main").join(other(ranked), ["hub", "mark"]).where(apart)
+    pairs = pairs.where("2 * least(rest, b_rest) >= excess + b_excess - 1e-6").select("id", "b_id")
+    # With so few edits two can be similar without sharing any; they are left if their order differs.
+    moved = edits.where("not main and excess + least <= 1e-6").join(other(edits.where("excess + outer <= 1e-6")), "hub")
+    moved = moved.where(apart).where("excess + b_excess <= 1e-6").select("id", "b_id")
+    return pairs.union(moved).distinct().toDF("id", "hub")
 
 
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -244,14 +273,23 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         texts = texts.select(F.col("id").alias("a"), F.col("hub").alias("b"), "words", "others")
         return texts.mapInArrow(align, f"a {kind}, b {kind}")
 
+    def with_roots(df: DataFrame) -> DataFrame:
+        return df.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
     roots = components(linked(pairs))
-    members = entries.join(hubs.where("n > 2"), "sketch").where("id != hub")
-    members = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select("sketch", "id", F.coalesce("root", "id").alias("root"))
+    members = with_roots(entries.join(hubs.where("n > 2"), "sketch").where("id != hub").drop("n"))
     mixed = members.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left = saved(members.join(mixed, "sketch", "left_semi").select("id", "root").distinct())
-    if not left.isEmpty():
-        more = linked(saved(_rare_pairs(words.join(left, "id"), kind)))
-        roots = components(roots.toDF("a", "b").unionByName(more))
+    groups = saved(members.join(mixed, "sketch", "left_semi").select("hub", "id").distinct())
+    if not groups.isEmpty():
+        edits = saved(_edits_of_groups(groups, words, kind))
+        # The member with the fewest edits is the likeliest to be similar to the others.
+        centres = saved(edits.groupBy("hub").agg(F.min_by("id", F.struct("excess", "id")).alias("centre")))
+        central = with_roots(edits.select("hub", "id")).join(with_roots(centres.toDF("hub", "id")).toDF("centre", "hub", "main"), "hub")
+        central = central.where("root != main").select("id", F.col("centre").alias("hub")).distinct()
+        roots = components(roots.toDF("a", "b").unionByName(linked(saved(central))))
+        main = with_roots(centres.toDF("hub", "id")).select("hub", F.col("root").alias("main"))
+        edits = with_roots(edits).join(main, "hub").withColumn("main", F.expr("root = main"))
+        roots = components(roots.toDF("a", "b").unionByName(linked(saved(_pairs_by_edits(edits)))))
     roots = roots.withColumnRenamed("node", "first")
     classes = firsts.join(roots, "first", "left").select("print", F.coalesce("root", "first").alias("class_id"))
     found = known.select("id", "print").join(classes, "print").select(F.col("id").alias(key), "class_id")

@@ -10,6 +10,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventide.llm import near_duplicates
+from eventide.llm.batches import saved
 from eventide.llm.decontamination import find_leaks
 from eventide.llm.fingerprints import fingerprint_edits
 from eventide.llm.graphs import components
@@ -53,6 +55,27 @@ def test_variants_of_one_template_are_compared_with_each_other(spark):
     assert found == {i: i if i < 100 else i - i % 2 for i in range(112)}
 
 
+def test_copies_with_many_edits_are_not_aligned_with_every_other(spark, monkeypatch):
+    rng, words, texts = random.Random(5), prose(300, 1).split(), []
+    for i in range(200):
+        copy = words[:]
+        # Half of the copies have one edit; the others have six elsewhere, just too many to be similar to any.
+        for place in rng.sample(range(6, 29), 6) if i % 2 else [rng.randrange(1, 6)]:
+            copy[10 * place + rng.randrange(5)] = f"edited{i}x{place}"
+        texts.append(" ".join(copy))
+    aligned = []
+
+    def counted(df):
+        df = saved(df)
+        aligned.append(df.count() if df.columns == ["id", "hub"] else 0)
+        return df
+
+    monkeypatch.setattr(near_duplicates, "saved", counted)
+    found = {r.doc_id: r.class_id for r in find_near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: i if i % 2 else 0 for i in range(200)}
+    assert 0 < sum(aligned) < 10 * len(texts)
+
+
 def test_aligned_similarity_needs_order():
     a = np.arange(100, dtype=np.uint32)
     assert aligned_similarity(a, a) == 1
