@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from eventide.session import ensure_checkpoint_dir
 
 PIECE_BYTES = 1_000_000
+# For work on single characters, whose arrays are many times as large as the text.
+CHARACTER_PIECE_BYTES = 250_000
 
 
 def pieces(
@@ -50,6 +52,7 @@ def with_columns(
     new: dict[str, T.DataType],
     compute: Callable[[pa.RecordBatch], list],
     text: str = "text",
+    limit: int = PIECE_BYTES,
 ) -> DataFrame:
     """Append columns computed batch by batch; they replace input columns of the same name."""
     names = {name.lower() for name in new}
@@ -59,7 +62,7 @@ def with_columns(
     labels = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text):
+        for piece in pieces(batches, text, limit):
             columns = [piece.column(i) for i in positions]
             columns += [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(piece)]
             yield pa.RecordBatch.from_arrays(columns, names=labels)

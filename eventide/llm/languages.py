@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.batches import code_points, lengths_of, pieces, texts_of, with_columns
+from eventide.llm.batches import CHARACTER_PIECE_BYTES, code_points, lengths_of, pieces, texts_of, with_columns
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
@@ -73,7 +73,7 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=CHARACTER_PIECE_BYTES):
             texts, langs = texts_of(piece), np.array(piece.column("lang").to_pylist(), object)
             ids, owners, _ = _grams(texts)
             for name in set(langs):
@@ -133,4 +133,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         names = np.where(known, np.array(model.languages, object)[best], UNDETERMINED)
         return [pa.array(names, pa.string()), np.where(known, score, 0.0)]
 
-    return with_columns(docs, {"lang_pred": T.StringType(), "score": T.DoubleType()}, predict, text)
+    new = {"lang_pred": T.StringType(), "score": T.DoubleType()}
+    return with_columns(docs, new, predict, text, CHARACTER_PIECE_BYTES)

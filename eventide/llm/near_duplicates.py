@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import code_points, lengths_of, pieces, saved, texts_of
+from eventide.llm.batches import CHARACTER_PIECE_BYTES, code_points, lengths_of, pieces, saved, texts_of
 from eventide.llm.graphs import components
 
 SHINGLE = 5
@@ -226,7 +226,7 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = docs.select(F.col(key).alias("id"), "text")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=CHARACTER_PIECE_BYTES):
             texts = texts_of(piece)
             found, counts = shingles(texts)
             bounds = np.cumsum(counts)
@@ -252,7 +252,7 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     pairs = saved(entries.join(hubs, "sketch").where("id != hub").select("id", "hub").distinct())
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=CHARACTER_PIECE_BYTES):
             found, counts = shingles(texts_of(piece))
             cuts = np.split(found.astype(np.uint32), np.cumsum(counts)[:-1])
             yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array([c.tobytes() for c in cuts])], names=["id", "words"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,6 @@ from eventide.llm.batches import pieces, texts_of
 LONGEST = 2048
 END_ID = 1
 
-_ENCODERS: dict[str, TextCodes] = {}
-
 
 class TextCodes:
     """Token ids (little-endian, 4 bytes each) of texts, exactly as the tokenizer gives them.
@@ -105,12 +104,20 @@ class TextCodes:
         return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
 
-def encoder(path: str) -> TextCodes:
-    """The encoder of this Python process for a tokenizer file."""
-    if path not in _ENCODERS:
+class SharedCodes:
+    """The codes for a tokenizer file, made where they are first used.
+
+    To be broadcast: a Python process then keeps them, and the words that they know, from task to task
+    of one job, and Spark drops them when the process goes on to other work.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    @cached_property
+    def codes(self) -> TextCodes:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _ENCODERS[path] = TextCodes(path)
-    return _ENCODERS[path]
+        return TextCodes(self.path)
 
 
 def binary_pieces(n: int, longest: int = LONGEST) -> np.ndarray:
@@ -127,9 +134,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = LONGEST, key:
     Each document ends with one end token, so an empty or NULL text gives one piece of length 1.
     ``ids`` are little-endian unsigned 32-bit numbers.  Repeated rows are packed once each.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(SharedCodes(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, end = encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        codes, end = shared.value.codes, np.array([END_ID], "<u4").tobytes()
         for piece in pieces(batches):
             keys = piece.column(0).to_pylist()
             rows = []

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -116,6 +118,20 @@ def test_pieces_join_to_the_documents_tokens(spark):
     assert all(r.length.bit_count() == 1 and r.offset == 0 for r in rows)
 
 
+def test_no_process_keeps_words_after_packing(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [prose(30, seed) for seed in range(40)]
+    assert pack_documents(documents(spark, texts), path).count() > 40
+
+    def kept(batches):
+        gc.collect()
+        found = sum(type(x).__name__ == "TextCodes" for x in gc.get_objects())
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([found] * batch.num_rows)], names=["n"])
+
+    assert spark.range(0, 40, 1, 40).mapInArrow(kept, "n long").where("n > 0").count() == 0
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
